@@ -240,7 +240,8 @@ def rewrite_tickers(df: DataFrame, store: Store, layer: str, sort_by: list[str])
     """Replace the ticker folders present in ``df``; other tickers' files stay untouched."""
     spark = df.sparkSession
     staged = f"{store.root}/_staging/{layer}-{uuid.uuid4().hex[:12]}"
-    _partitioned(df).sortWithinPartitions(*sort_by).write.format(store.fmt).partitionBy(PART).save(staged)
+    out = _partitioned(df).hint("rebalance", PART).sortWithinPartitions(*sort_by)
+    out.write.format(store.fmt).partitionBy(PART).save(staged)
     _replace_ticker_folders(spark, store, layer, staged)
 
 

@@ -18,7 +18,21 @@ DEFAULT_FORMAT = "parquet"
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed input table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A table stored as one large row group is read by one task, which would
+    then parse every record alone.  Only then are its rows dealt round-robin
+    over the task slots; a table with enough splits (any large table) is left
+    as it is, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema=None) -> DataFrame:
@@ -76,7 +90,13 @@ def replace_table(
     run = uuid.uuid4().hex[:12]
     parent, _, name = path.rstrip("/").rpartition("/")
     staging = f"{parent}/_staging/{name}-{run}"
-    writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
+    writer_df = df
+    if partition_by:
+        # Group each partition value into few files; adaptive execution splits
+        # a value that holds a large share of the rows over several tasks.
+        writer_df = writer_df.hint("rebalance", *partition_by)
+    if sort_within:
+        writer_df = writer_df.sortWithinPartitions(*sort_within)
     writer = writer_df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
