@@ -74,7 +74,7 @@ def write_layer(df: DataFrame, store: Store, layer: str, sort_by: list[str]) ->
 
 # -- bronze ----------------------------------------------------------------------
 
-def load_bronze(records: DataFrame, store: Store) -> DataFrame:
+def write_bronze(records: DataFrame, store: Store) -> DataFrame:
     """Replace bronze with every landed record; returns rows per ticker.
 
     The input is resolved into a staging folder before the old table is
@@ -88,10 +88,10 @@ def read_bronze(spark: SparkSession, store: Store) -> DataFrame:
     return store.read(spark, "bronze", BRONZE_COLUMNS)
 
 
-def load_bronze_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def load_bronze(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load bronze from the landed records into a fresh store; returns the table."""
     store = fresh_store(spark, "bronze", root)
-    load_bronze(batch.landed_records(spark, tables_dir), store)
+    write_bronze(batch.landed_records(spark, tables_dir), store)
     return read_bronze(spark, store)
 
 
@@ -100,7 +100,7 @@ def register_bronze_table(
 ) -> DataFrame:
     """Publish stored bronze files as a named table (no copy) and read it back by name."""
     store = fresh_store(spark, "bronze", root)
-    load_bronze(batch.landed_records(spark, tables_dir), store)
+    write_bronze(batch.landed_records(spark, tables_dir), store)
     ddl = BRONZE_SCHEMA.toDDL() + f", {PART} STRING"
     tables.register_external_table(spark, name, store.path("bronze"), store.fmt, ddl, [PART])
     return spark.table(name).select(*BRONZE_COLUMNS)
@@ -120,7 +120,7 @@ def register_ticker_table(
 ) -> DataFrame:
     """Create a namespace and publish one ticker's bronze folder in it as a table."""
     store = fresh_store(spark, "bronze", root)
-    load_bronze(batch.landed_records(spark, tables_dir), store)
+    write_bronze(batch.landed_records(spark, tables_dir), store)
     tables.create_namespace(spark, namespace)
     name = f"{namespace}.`{ticker.lower()}_bronze`"
     folder = ticker_folder(spark, store, "bronze", ticker)
@@ -217,7 +217,7 @@ def refresh_market_layers(
     """The ingest request end to end, in one session: download, land, bronze, silver, gold."""
     store = fresh_store(spark, "refresh", root)
     files = land_downloads(spark, tables_dir, store, now, symbol)
-    load_bronze(all_records(spark, tables_dir, files), store)
+    write_bronze(all_records(spark, tables_dir, files), store)
     return build_models(spark, store)
 
 

@@ -22,7 +22,7 @@ def same(spark, a, b):
 
 
 def test_load_bronze_round_trip(spark, small):
-    same(spark, layers.load_bronze_job(spark, small), batch.bronze(spark, small))
+    same(spark, layers.load_bronze(spark, small), batch.bronze(spark, small))
 
 
 def test_register_bronze_table_reads_every_partition(spark, small):
