@@ -35,45 +35,56 @@ def not_null_checks(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_catalog(typed: DataFrame, landed: DataFrame) -> DataFrame:
+def snapshot_catalog(records: DataFrame) -> DataFrame:
     """Every landed snapshot file with its lineage, deliveries and record counts.
 
-    ``typed`` is :func:`barlake.operators.cleaning.typed_records` over bronze and
-    ``landed`` the raw records (for arrival times); both carry source_file and
-    line_no, and rows equal in those two are copies.
+    Records equal in source_file and line_no are copies of one delivery, so a
+    first aggregate per line keeps one copy and counts the copies; a second
+    one per file does the rest.  Both combine map-side.
     """
-    per_line = (
-        typed.join(
-            landed.groupBy("source_file", "line_no").agg(
-                F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies")
-            ),
-            ["source_file", "line_no"],
-        )
-        .select(
-            "source_file",
-            "line_no",
-            "ticker",
-            "snapshot_at",
-            "landed_at",
-            "copies",
-            (F.col("trade_date").isNotNull() & F.col("close").isNotNull()).alias("valid"),
-            "trade_date",
-        )
-        .dropDuplicates(["source_file", "line_no"])
+    from barlake.functions.parsing import parse_date_text, parse_number_text
+    from barlake.functions.paths import snapshot_from_path, ticker_from_path
+
+    per_line = records.groupBy("source_file", "line_no").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("copies"),
+        F.max("date").alias("date"),
+        F.max("close").alias("close"),
     )
-    valid_date = F.when(F.col("valid"), F.col("trade_date"))
-    per_file = per_line.groupBy("source_file", "ticker", "snapshot_at").agg(
+    day = parse_date_text("date")
+    valid = day.isNotNull() & parse_number_text("close").isNotNull()
+    lines = per_line.select(
+        "source_file",
+        "line_no",
+        "landed_at",
+        "copies",
+        valid.alias("valid"),
+        F.when(valid, day).alias("trade_date"),
+    )
+    per_file = lines.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("valid")).alias("valid_records"),
         F.sum(F.when(F.col("line_no") == 1, F.col("copies")).otherwise(0)).cast("bigint").alias("deliveries"),
-        F.min(valid_date).alias("first_date"),
-        F.max(valid_date).alias("last_date"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
     )
+    snapshot_at = snapshot_from_path("source_file")
     delay = F.floor(
-        (F.unix_micros("landed_at") - F.unix_micros("snapshot_at")) / F.lit(1000000)
+        (F.unix_micros("landed_at") - F.unix_micros(snapshot_at)) / F.lit(1000000)
     ).cast("bigint")
-    return per_file.withColumn("land_delay_s", delay)
+    return per_file.select(
+        "source_file",
+        ticker_from_path("source_file").alias("ticker"),
+        snapshot_at.alias("snapshot_at"),
+        "landed_at",
+        "records",
+        "valid_records",
+        "deliveries",
+        "first_date",
+        "last_date",
+        delay.alias("land_delay_s"),
+    )
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:

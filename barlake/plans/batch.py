@@ -66,9 +66,7 @@ def count_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = landed_records(spark, tables_dir)
-    typed = cleaning.typed_records(bronze_from_records(records))
-    return quality.snapshot_catalog(typed, records)
+    return quality.snapshot_catalog(landed_records(spark, tables_dir))
 
 
 def silver_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _relative_snapshot_path(file_path) -> F.Column:
     return F.when(rel != "", rel).otherwise(decoded)
 
 
-def read_csv_snapshots(spark: SparkSession, paths, stream: bool = False) -> DataFrame:
+def read_csv_snapshots(spark: SparkSession, paths, stream: bool = False, infer: bool = False) -> DataFrame:
     """Read landed CSV snapshot files as landed records.
 
     The schema is declared all-text and the header is checked against it, so a
@@ -58,15 +58,15 @@ def read_csv_snapshots(spark: SparkSession, paths, stream: bool = False) -> Data
     landing folder on, ``landed_at`` the file's modification time and
     ``line_no`` the record number after the header.
     """
-    reader = spark.readStream if stream else spark.read
-    raw = (
-        reader.format("csv")
-        .schema(CSV_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .load(paths)
-    )
+    reader = (spark.readStream if stream else spark.read).format("csv").option("header", True)
+    if infer and not stream:
+        # Inference costs an extra pass over every file; the result is cast back to text.
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(CSV_TEXT_SCHEMA).option("enforceSchema", False)
+    raw = reader.option("mode", "PERMISSIVE").load(paths)
+    if infer and not stream:
+        raw = raw.select(*[F.col(c).cast("string").alias(c) for c in CSV_HEADER], "_metadata")
     base = raw.select(
         _relative_snapshot_path(F.col("_metadata.file_path")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -87,3 +87,15 @@ def read_csv_snapshots(spark: SparkSession, paths, stream: bool = False) -> Data
 def bronze_rows(records: DataFrame) -> DataFrame:
     """Bronze from landed records, in the bronze column order."""
     return bronze_from_records(records).select(*BRONZE_COLUMNS)
+
+
+def read_csv_positional(spark: SparkSession, folder: str) -> DataFrame:
+    """One ticker's snapshot files read without a header, as text fields ``_c0`` to ``_c5``."""
+    schema = ", ".join(f"_c{i} string" for i in range(len(CSV_HEADER)))
+    return spark.read.format("csv").schema(schema).option("header", False).load(folder)
+
+
+def drop_header_rows(positional: DataFrame, first: str = "_c0") -> DataFrame:
+    """Drop header and second-header lines: the first field null or the word 'Date'."""
+    c = F.col(first)
+    return positional.where(c.isNotNull() & (c != F.lit(CSV_HEADER[0])))

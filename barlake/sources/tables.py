@@ -137,6 +137,19 @@ def register_external_table(
     return spark.table(name)
 
 
+def view_over_path(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Make stored files queryable from SQL for this session under ``name``."""
+    df = read_stored(spark, path, fmt)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def materialize_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Fully refresh a named catalog table from a query (never one the query reads)."""
+    df.write.format(fmt).mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def create_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
 
