@@ -80,3 +80,30 @@ def test_stream_signals_match_batch_rule_on_accepted_series(spark, small):
         accepted.append((r.ticker, r.trade_date, r.close, r.source_file))
     got = sorted((r.ticker, r.trade_date, r.close, r.source_file) for r in streamed.collect())
     assert got == sorted(accepted)
+
+
+def test_market_status_json_parses_back(spark, small):
+    import json
+
+    records = [json.loads(r.record) for r in batch.market_status_json(spark, small).collect()]
+    rows = batch.market_status(spark, small).collect()
+    assert len(records) == len(rows)
+    names = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "return_pct", "sma_7"]
+    by_ticker = {r.ticker: r for r in rows}
+    for rec in records:
+        assert list(rec) == names
+        row = by_ticker[rec["ticker"]]
+        assert rec["trade_date"] == row.trade_date.isoformat()
+        assert rec["close"] == row.close and rec["sma_7"] == row.sma_7
+
+
+def test_repeated_merge_changes_nothing(spark, small, tmp_path):
+    from barlake.operators import cleaning
+
+    store = layers.Store(str(tmp_path / "merge"))
+    merged = layers.merge_silver_bars(spark, small, root=store.root)
+    before = normalize_rows(spark_rows_utc(spark, merged))
+    again = cleaning.valid_records(batch.bronze(spark, small))
+    layers.merge_silver(spark, store, again)
+    after = normalize_rows(spark_rows_utc(spark, store.read(spark, "silver", merged.columns)))
+    assert before == after
