@@ -56,34 +56,45 @@ def silver_bars(bronze: DataFrame) -> DataFrame:
     return valid_records(bronze).select(*BAR_COLUMNS).distinct()
 
 
-def latest_snapshot_wins(valid: DataFrame) -> DataFrame:
+def latest_snapshot_wins(typed: DataFrame) -> DataFrame:
     """One bar per ``(ticker, trade_date)``, from the newest download.
 
-    ``valid`` holds typed valid records with lineage (:func:`valid_records`).
-    Ties on the download minute go to the greatest source file, then the
-    greatest measures.  Arrival order plays no part, so an old download that
-    lands late never replaces a newer one, and loading a file twice changes
-    nothing.
+    ``typed`` holds typed records with lineage (:func:`typed_records`; invalid
+    ones may be included and are ignored).  Ties on the download minute go to
+    the greatest source file, then the greatest measures.  Arrival order plays
+    no part, so an old download that lands late never replaces a newer one,
+    and loading a file twice changes nothing.
+
+    Validity is decided inside the aggregate rather than by a filter before
+    it: a filter would be pushed below the projection and parse every record
+    twice, while here each record is parsed once and groups without a valid
+    record are dropped after the aggregate.
     """
-    best = F.max(F.struct(*[F.col(c) for c in RANK_FIELDS])).alias("best")
-    return valid.groupBy("ticker", "trade_date").agg(best).select(
-        "ticker",
-        "trade_date",
-        *[F.col("best." + c).alias(c) for c in MEASURES],
-        F.col("best.snapshot_at").alias("snapshot_at"),
-        F.col("best.source_file").alias("source_file"),
+    valid = F.col("trade_date").isNotNull() & F.col("close").isNotNull()
+    best = F.max(F.when(valid, F.struct(*[F.col(c) for c in RANK_FIELDS]))).alias("best")
+    return (
+        typed.groupBy("ticker", "trade_date")
+        .agg(best)
+        .where(F.col("best").isNotNull())
+        .select(
+            "ticker",
+            "trade_date",
+            *[F.col("best." + c).alias(c) for c in MEASURES],
+            F.col("best.snapshot_at").alias("snapshot_at"),
+            F.col("best.source_file").alias("source_file"),
+        )
     )
 
 
-def bars_as_of(valid: DataFrame, as_of) -> DataFrame:
+def bars_as_of(typed: DataFrame, as_of) -> DataFrame:
     """The bars as known at ``as_of``: only downloads made by then take part."""
-    known = valid.where(F.col("snapshot_at").isNotNull() & (F.col("snapshot_at") <= as_of))
+    known = typed.where(F.col("snapshot_at").isNotNull() & (F.col("snapshot_at") <= as_of))
     return latest_snapshot_wins(known)
 
 
 def bars_from_bronze(bronze: DataFrame) -> DataFrame:
     """Deduplicated bars (newest download wins) straight from bronze, bar columns only."""
-    return latest_snapshot_wins(valid_records(bronze)).select(*BAR_COLUMNS)
+    return latest_snapshot_wins(typed_records(bronze)).select(*BAR_COLUMNS)
 
 
 def rejection_reason(typed: DataFrame) -> F.Column:

@@ -33,13 +33,17 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_from_records(landed_records(spark, tables_dir))
 
 
+def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.typed_records(bronze(spark, tables_dir))
+
+
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.valid_records(bronze(spark, tables_dir))
 
 
 def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bar per ticker and session, newest download winning."""
-    return cleaning.latest_snapshot_wins(valid(spark, tables_dir)).select(*BAR_COLUMNS)
+    return cleaning.latest_snapshot_wins(typed(spark, tables_dir)).select(*BAR_COLUMNS)
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,11 +86,11 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.latest_snapshot_wins(valid(spark, tables_dir)).select(*LINEAGE_BAR_COLUMNS)
+    return cleaning.latest_snapshot_wins(typed(spark, tables_dir)).select(*LINEAGE_BAR_COLUMNS)
 
 
 def bars_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return cleaning.bars_as_of(valid(spark, tables_dir), instant(as_of)).select(*LINEAGE_BAR_COLUMNS)
+    return cleaning.bars_as_of(typed(spark, tables_dir), instant(as_of)).select(*LINEAGE_BAR_COLUMNS)
 
 
 def duplicate_bar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def gold_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    known = cleaning.bars_as_of(valid(spark, tables_dir), instant(as_of)).select(*BAR_COLUMNS)
+    known = cleaning.bars_as_of(typed(spark, tables_dir), instant(as_of)).select(*BAR_COLUMNS)
     return indicators.gold_performance(known)
 
 

@@ -141,7 +141,7 @@ def build_models(spark: SparkSession, store: Store, dedup: str = "latest") -> Da
     """
     bronze = read_bronze(spark, store)
     if dedup == "latest":
-        silver = cleaning.latest_snapshot_wins(cleaning.valid_records(bronze)).select(*LINEAGE_BAR_COLUMNS)
+        silver = cleaning.latest_snapshot_wins(cleaning.typed_records(bronze)).select(*LINEAGE_BAR_COLUMNS)
     elif dedup == "exact":
         silver = cleaning.silver_bars(bronze)
     else:
@@ -281,7 +281,7 @@ def merge_silver_bars(
     """Silver built from records landed before ``cutoff``, then merged with the rest."""
     store = fresh_store(spark, "merge", root)
     before, after = _split_by_landing(spark, tables_dir, cutoff)
-    initial = cleaning.latest_snapshot_wins(cleaning.valid_records(bronze_from_records(before)))
+    initial = cleaning.latest_snapshot_wins(cleaning.typed_records(bronze_from_records(before)))
     write_layer(initial.select(*LINEAGE_BAR_COLUMNS), store, "silver", ["ticker", "trade_date"])
     merge_silver(spark, store, cleaning.valid_records(bronze_from_records(after)))
     return store.read(spark, "silver", LINEAGE_BAR_COLUMNS)
@@ -293,7 +293,7 @@ def incremental_gold_refresh(
     """Gold kept current by recomputing only the tickers that received new records."""
     store = fresh_store(spark, "incremental", root)
     before, after = _split_by_landing(spark, tables_dir, cutoff)
-    initial = cleaning.latest_snapshot_wins(cleaning.valid_records(bronze_from_records(before)))
+    initial = cleaning.latest_snapshot_wins(cleaning.typed_records(bronze_from_records(before)))
     write_layer(initial.select(*LINEAGE_BAR_COLUMNS), store, "silver", ["ticker", "trade_date"])
     write_layer(
         indicators.gold_performance(store.read(spark, "silver", BAR_COLUMNS)),
