@@ -40,6 +40,11 @@ def typed_records(bronze: DataFrame) -> DataFrame:
     )
 
 
+def is_valid() -> F.Column:
+    """A typed record is valid when it has a session date and a close."""
+    return F.col("trade_date").isNotNull() & F.col("close").isNotNull()
+
+
 def valid_records(bronze: DataFrame) -> DataFrame:
     """Typed records that have a session date and a close."""
     return typed_records(bronze).where(
@@ -53,7 +58,10 @@ def silver_bars(bronze: DataFrame) -> DataFrame:
     Texts of the same number ('10.0', '10.00') give one row; a session can
     still occur several times when downloads disagree.
     """
-    return valid_records(bronze).select(*BAR_COLUMNS).distinct()
+    # Validity is a function of the grouping keys, so it is carried through the
+    # aggregate and applied after it (a filter before it would parse twice).
+    grouped = typed_records(bronze).groupBy(*BAR_COLUMNS).agg(F.max(is_valid()).alias("_ok"))
+    return grouped.where(F.col("_ok")).select(*BAR_COLUMNS)
 
 
 def latest_snapshot_wins(typed: DataFrame) -> DataFrame:
@@ -127,18 +135,21 @@ def duplicate_bar_keys(silver: DataFrame) -> DataFrame:
     )
 
 
-def bar_revisions(valid: DataFrame) -> DataFrame:
+def bar_revisions(typed: DataFrame) -> DataFrame:
     """How later downloads revised each session.
 
+    ``typed`` holds typed records with lineage; invalid ones are ignored.
     ``versions`` counts distinct measure tuples (nulls equal); ``last_close`` is
     the close of the bar that :func:`latest_snapshot_wins` keeps and
     ``first_close`` that of the lowest-ranked download.  Sessions never revised
     are absent.
     """
-    rank = F.struct(*[F.col(c) for c in RANK_FIELDS])
-    # First level: one row per distinct tuple, repeats combined map-side.
-    tuples = valid.groupBy("ticker", "trade_date", *MEASURES).agg(
-        F.max(rank).alias("top"), F.min(rank).alias("bottom")
+    rank = F.when(is_valid(), F.struct(*[F.col(c) for c in RANK_FIELDS]))
+    # First level: one row per distinct valid tuple, repeats combined map-side.
+    tuples = (
+        typed.groupBy("ticker", "trade_date", *MEASURES)
+        .agg(F.max(rank).alias("top"), F.min(rank).alias("bottom"))
+        .where(F.col("top").isNotNull())
     )
     per_key = tuples.groupBy("ticker", "trade_date").agg(
         F.count(F.lit(1)).alias("versions"),

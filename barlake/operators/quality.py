@@ -98,15 +98,17 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_bar_keys(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_bar_keys(typed: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact valid-record count and a HyperLogLog++ estimate of distinct sessions.
 
-    With ``rsd = 0.005`` the estimate lies within 2% of the true count with
+    ``typed`` holds typed records; validity is counted, not filtered, so
+    every record is parsed once.  With ``rsd = 0.005`` the estimate lies within 2% of the true count with
     well over 95% probability, at a fixed sketch size per task.
     """
-    return valid.agg(
-        F.count(F.lit(1)).alias("valid_records"),
-        F.approx_count_distinct(F.struct("ticker", "trade_date"), rsd)
+    valid = F.col("trade_date").isNotNull() & F.col("close").isNotNull()
+    return typed.agg(
+        F.count_if(valid).alias("valid_records"),
+        F.approx_count_distinct(F.when(valid, F.struct("ticker", "trade_date")), rsd)
         .cast("double")
         .alias("distinct_keys_est"),
     )

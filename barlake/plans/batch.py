@@ -98,7 +98,7 @@ def duplicate_bar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.bar_revisions(valid(spark, tables_dir))
+    return cleaning.bar_revisions(typed(spark, tables_dir))
 
 
 def stage_positional(spark: SparkSession, tables_dir: str, ticker: str = "QBRX11", field_order=None) -> DataFrame:
@@ -106,7 +106,7 @@ def stage_positional(spark: SparkSession, tables_dir: str, ticker: str = "QBRX11
 
 
 def approx_distinct_bar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.approx_distinct_bar_keys(valid(spark, tables_dir))
+    return quality.approx_distinct_bar_keys(typed(spark, tables_dir))
 
 
 def not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
