@@ -123,3 +123,37 @@ def empty_ticker_folders(landing_dirs: DataFrame, bronze: DataFrame) -> DataFram
     """Landing folders whose name matches no ticker with landed files (exact match)."""
     known = landed_tickers(bronze).withColumnRenamed("ticker", "dir_name")
     return landing_dirs.select("dir_name", "created_at").join(known, "dir_name", "left_anti")
+
+
+def provider_revisions(bars: DataFrame, provider_bars: DataFrame, suffix: str = ".SA") -> DataFrame:
+    """How far the provider's current history has moved from the landed bars, per ticker.
+
+    Each landed bar is matched with the provider's rows of the same symbol and
+    session (NaN prices ignored; a repeated provider day counts once per
+    distinct close).  ``sessions`` counts landed bars with a provider close,
+    ``revised_sessions`` those where some provider close differs from the
+    landed one by more than one part in a billion, and ``max_change_pct`` the
+    largest absolute percent change.  The provider side is reduced to one row
+    per (symbol, session, close) before the join.
+    """
+    closes = (
+        provider_bars.where(F.col("close").isNotNull() & ~F.isnan("close"))
+        .select("symbol", F.col("bar_date").alias("trade_date"), F.col("close").alias("provider_close"))
+        .distinct()
+    )
+    keyed = bars.select(
+        "ticker", "trade_date", "close", F.concat(F.col("ticker"), F.lit(suffix)).alias("symbol")
+    )
+    matched = keyed.join(closes, ["symbol", "trade_date"], "inner")
+    change = F.abs(F.try_divide(F.col("provider_close"), F.col("close")) - 1) * 100
+    per_session = matched.groupBy("ticker", "trade_date").agg(
+        F.max(
+            F.when(F.abs(F.col("provider_close") - F.col("close")) > F.abs(F.col("close")) * 1e-9, 1).otherwise(0)
+        ).alias("revised"),
+        F.max(change).alias("change_pct"),
+    )
+    return per_session.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("revised").cast("bigint").alias("revised_sessions"),
+        F.max("change_pct").alias("max_change_pct"),
+    )

@@ -262,6 +262,11 @@ def fetch_daily_bars(spark: SparkSession, tables_dir: str, as_of="2024-12-31") -
     return _fetch(provider, ticker_universe(spark, tables_dir), as_of)
 
 
+def provider_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    provider = read_landed(spark, tables_dir, "provider_bars")
+    return quality.provider_revisions(bars(spark, tables_dir), provider)
+
+
 # -- audit reads -----------------------------------------------------------------
 
 def audit_latest_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
