@@ -10,7 +10,6 @@ audit does not hold yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.operators import market, signals
 from barlake.plans import batch, layers

@@ -30,7 +30,6 @@ from barlake.functions.parsing import parse_date_text, parse_number_text
 from barlake.functions.paths import ticker_from_path
 from barlake.plans import batch
 from barlake.sources import tables
-from barlake.sources.landing import bronze_from_records
 from barlake.streaming.feed import read_record_stream, replay
 
 OUTPUT_SCHEMA = StructType(

@@ -1,6 +1,5 @@
 """Writing flows and streams give the same rows as their batch definitions."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
