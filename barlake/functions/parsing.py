@@ -16,7 +16,7 @@ _DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]|\z)"
 
 # Plain decimal number text: optional sign, digits, optional point and
 # fraction, optional exponent.  No spaces, no NaN or Infinity words.
-_NUMBER = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?$"
 
 # Whole-number text.
 _INTEGER = r"^[+-]?[0-9]+$"

@@ -37,7 +37,7 @@ def _rows():
 
 def test_parsers(spark):
     df = spark.createDataFrame(
-        [("2024-02-30", "1e3", "12"), ("2024-01-02T10:00", " 5", "1.5"), ("2024-01-02", "-.5", "-7"), ("x2024-01-02", "NaN", "")],
+        [("2024-02-30", "1e3", "12"), ("2024-01-02T10:00", " 5", "1.5"), ("2024-01-02", "-0.5", "-7"), ("x2024-01-02", "NaN", ""), ("2024-01-02 x", "5.", "+3")],
         "d string, n string, i string",
     )
     got = df.select(
@@ -48,6 +48,7 @@ def test_parsers(spark):
         (dt.date(2024, 1, 2), None, None),
         (dt.date(2024, 1, 2), -0.5, -7),
         (None, None, None),
+        (dt.date(2024, 1, 2), None, 3),
     ]
 
 
