@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import cleaning, indicators, market, quality, signals, universe
+from barlake.functions.paths import LANDING_FOLDER
+from barlake.functions.symbols import normalize_symbol_text
 from barlake.plans.clock import instant
 from barlake.schemas import BAR_COLUMNS, DECISION_INPUT_COLUMNS, GOLD_COLUMNS, LINEAGE_BAR_COLUMNS
 from barlake.sources.landing import bronze_from_records, conform_records
@@ -205,15 +207,25 @@ def preview_table(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     return _preview(gold(spark, tables_dir), n)
 
 
+def symbol_bars(spark: SparkSession, tables_dir: str, symbol: str) -> DataFrame:
+    """The whole bar history of one typed symbol, filtered as early as possible.
+
+    A record of ticker T has 'stock_prices/T/' in its path, so that substring
+    test is pushed to the scan first; the exact ticker test follows.  The
+    ticker's whole history is kept, so values equal those of the full table.
+    """
+    folder = f"{LANDING_FOLDER}/{normalize_symbol_text(symbol)}/"
+    records = landed_records(spark, tables_dir).where(F.col("source_file").contains(folder))
+    one = cleaning.latest_snapshot_wins(cleaning.typed_records(bronze_from_records(records)))
+    return market.for_symbol(one.select(*BAR_COLUMNS), symbol)
+
+
 def ticker_history(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    # The ticker filter is applied to the bars before the windows; it keeps the
-    # ticker's whole history, so values equal those of the full table.
-    one = market.for_symbol(bars(spark, tables_dir), symbol)
-    return market.with_sequence(indicators.gold_performance(one))
+    return market.with_sequence(indicators.gold_performance(symbol_bars(spark, tables_dir, symbol)))
 
 
 def ticker_chart(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_SYMBOL, n: int = 60) -> DataFrame:
-    one = market.for_symbol(bars(spark, tables_dir), symbol)
+    one = symbol_bars(spark, tables_dir, symbol)
     upper, lower = indicators.bollinger_bands()
     banded = one.select("ticker", "trade_date", "close", upper.alias("band_upper"), lower.alias("band_lower"))
     return market.with_sequence(market.recent_bars(banded, n))

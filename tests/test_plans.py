@@ -36,3 +36,11 @@ def test_symbol_filter_runs_before_the_window(spark):
     window_at = optimized.find("Window")
     filter_at = optimized.rfind("QBRX11")
     assert window_at != -1 and filter_at > window_at
+
+
+def test_symbol_read_pushes_a_path_filter_to_the_scan(spark):
+    df = batch.ticker_history(spark, data_dir("sf0.01"), " qbrx11.sa")
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "StringContains(source_file,stock_prices/QBRX11/)" in formatted
