@@ -1,4 +1,4 @@
-"""Feed-quality and data-contract checks over the landed records and the layers.
+"""Feed-quality checks and data tests over the landed records and the layers.
 
 Counts are two-level aggregates: records are first combined per file and line
 (copies of a file delivered twice collapse there, map-side), then per file or
