@@ -29,10 +29,13 @@ def spread_input(df: DataFrame) -> DataFrame:
     over the task slots; a table with enough splits (any large table) is left
     as it is, so no shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) keep the plan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema=None) -> DataFrame:

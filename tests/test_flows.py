@@ -106,3 +106,14 @@ def test_repeated_merge_changes_nothing(spark, small, tmp_path):
     layers.merge_silver(spark, store, again)
     after = normalize_rows(spark_rows_utc(spark, store.read(spark, "silver", merged.columns)))
     assert before == after
+
+
+def test_failed_load_leaves_the_old_bronze_readable(spark, small, tmp_path):
+    store = layers.Store(str(tmp_path / "store"))
+    records = batch.landed_records(spark, small)
+    layers.write_bronze(records, store)
+    before = layers.read_bronze(spark, store).count()
+    broken = records.withColumn("date", F.raise_error(F.lit("made-up read failure")))
+    with pytest.raises(Exception):
+        layers.write_bronze(broken, store)
+    assert layers.read_bronze(spark, store).count() == before
