@@ -48,19 +48,26 @@ def average_volume(n: int = 21) -> Column:
 def bollinger_bands(n: int = 20, k: float = 2.0) -> tuple[Column, Column]:
     """Upper and lower band: ``n``-bar mean close +/- ``k`` population deviations.
 
-    Null until a ticker has ``n`` bars.  When every close in the frame is equal
+    Null until a ticker has ``n`` bars.  The mean and the squared deviations
+    are summed over the frame's closes in a fixed order (two passes over the
+    ``n`` lagged values), which is more accurate than a running update and
+    gives the same bits in any engine.  When every close in the frame is equal
     both bands are exactly that close.
     """
-    frame = _frame(n)
-    count = F.count("close").over(frame)
-    lo = F.min("close").over(frame)
-    hi = F.max("close").over(frame)
-    mean = F.avg("close").over(frame)
-    spread = F.stddev_pop("close").over(frame) * F.lit(float(k))
-    full = count >= n
-    flat = lo == hi
-    upper = F.when(full, F.when(flat, hi).otherwise(mean + spread))
-    lower = F.when(full, F.when(flat, lo).otherwise(mean - spread))
+    w = bar_window()
+    closes = [F.col("close")] + [F.lag("close", j).over(w) for j in range(1, n)]
+    total = closes[0]
+    for c in closes[1:]:
+        total = total + c
+    mean = total / F.lit(float(n))
+    squares = (closes[0] - mean) * (closes[0] - mean)
+    for c in closes[1:]:
+        squares = squares + (c - mean) * (c - mean)
+    spread = F.lit(float(k)) * F.sqrt(squares / F.lit(float(n)))
+    full = closes[-1].isNotNull()
+    flat = F.least(*closes) == F.greatest(*closes)
+    upper = F.when(full, F.when(flat, F.col("close")).otherwise(mean + spread))
+    lower = F.when(full, F.when(flat, F.col("close")).otherwise(mean - spread))
     return upper, lower
 
 

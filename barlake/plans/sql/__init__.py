@@ -5,8 +5,9 @@ views under their own names.  Every statement starts from the shared prefix
 ``_bars_base.sql`` (bronze, typed, valid, bars and gold).  Header lines adjust
 it:
 
-* ``-- uses: inputs`` appends ``_inputs_base.sql`` (mean volume, EMA, bands,
-  RSI, signals and each ticker's newest bar);
+* ``-- uses: bands`` appends ``_bands_base.sql`` (Bollinger bands);
+* ``-- uses: inputs`` appends the bands and ``_inputs_base.sql`` (mean volume,
+  EMA, RSI, signals and each ticker's newest bar);
 * ``-- landed: refresh`` reads the landed records plus the provider rows a
   refresh downloads (``_refresh_landed.sql``), optionally ``with symbol X``.
 
@@ -47,8 +48,10 @@ def load(name: str) -> str:
                 landed = landed.replace("/* extra symbol */", f"UNION ALL SELECT '{symbol}'")
             base = base.replace("FROM price_lines", "FROM landed", 1)
             base = base.replace("WITH RECURSIVE bronze AS (", f"WITH RECURSIVE landed AS (\n{landed}\n),\nbronze AS (", 1)
+        elif key == "uses" and value == "bands":
+            base = base + "\n" + _read("_bands_base").strip()
         elif key == "uses" and value == "inputs":
-            base = base + "\n" + _read("_inputs_base").strip()
+            base = base + "\n" + _read("_bands_base").strip() + "\n" + _read("_inputs_base").strip()
     if not body.startswith(","):
         body = "\n" + body
     return base + body + "\n"

@@ -24,21 +24,18 @@ inp_wilder AS (
 ),
 inp_windows AS (
   SELECT ticker, trade_date,
-    avg(volume) OVER (w ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS avg_volume_21,
-    count("close") OVER w20 AS bn, avg("close") OVER w20 AS bm, stddev_pop("close") OVER w20 AS bs,
-    min("close") OVER w20 AS blo, max("close") OVER w20 AS bhi
+    avg(volume) OVER (w ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS avg_volume_21
   FROM bars
-  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date),
-         w20 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
 ),
 inputs AS (
   SELECT g.ticker, g.trade_date, g."open", g.high, g.low, g."close", g.volume, g.return_pct, g.sma_7,
     w.avg_volume_21, e.ema_21,
-    CASE WHEN w.bn >= 20 THEN CASE WHEN w.blo = w.bhi THEN w.bhi ELSE w.bm + 2 * w.bs END END AS band_upper,
-    CASE WHEN w.bn >= 20 THEN CASE WHEN w.blo = w.bhi THEN w.blo ELSE w.bm - 2 * w.bs END END AS band_lower,
+    bd.band_upper, bd.band_lower,
     CASE WHEN r.i IS NULL THEN NULL WHEN r.g + r.l = 0 THEN 50.0 ELSE 100.0 * r.g / (r.g + r.l) END AS rsi_14
   FROM gold g
   JOIN inp_windows w ON w.ticker = g.ticker AND w.trade_date = g.trade_date
+  JOIN bands bd ON bd.ticker = g.ticker AND bd.trade_date = g.trade_date
   JOIN inp_numbered n ON n.ticker = g.ticker AND n.trade_date = g.trade_date
   JOIN inp_ema e ON e.ticker = n.ticker AND e.i = n.i
   LEFT JOIN inp_wilder r ON r.ticker = n.ticker AND r.i = n.i

@@ -1,10 +1,2 @@
-SELECT ticker, trade_date,
-  CASE WHEN n >= 20 THEN CASE WHEN lo = hi THEN hi ELSE m + 2 * s END END AS band_upper,
-  CASE WHEN n >= 20 THEN CASE WHEN lo = hi THEN lo ELSE m - 2 * s END END AS band_lower
-FROM (
-  SELECT ticker, trade_date,
-    count("close") OVER w AS n, avg("close") OVER w AS m, stddev_pop("close") OVER w AS s,
-    min("close") OVER w AS lo, max("close") OVER w AS hi
-  FROM bars
-  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
-)
+-- uses: bands
+SELECT ticker, trade_date, band_upper, band_lower FROM bands
