@@ -45,30 +45,46 @@ def average_volume(n: int = 21) -> Column:
     return F.avg("volume").over(_frame(n))
 
 
-def bollinger_bands(n: int = 20, k: float = 2.0) -> tuple[Column, Column]:
-    """Upper and lower band: ``n``-bar mean close +/- ``k`` population deviations.
+def with_bollinger_bands(
+    df: DataFrame, n: int = 20, k: float = 2.0, upper: str = "band_upper", lower: str = "band_lower"
+) -> DataFrame:
+    """Add the upper and lower band: ``n``-bar mean close +/- ``k`` population deviations.
 
     Null until a ticker has ``n`` bars.  The mean and the squared deviations
     are summed over the frame's closes in a fixed order (two passes over the
     ``n`` lagged values), which is more accurate than a running update and
-    gives the same bits in any engine.  When every close in the frame is equal
-    both bands are exactly that close.
+    gives the same bits in any engine.  The steps are separate projections so
+    the mean is computed once per row and every step stays small enough for
+    code generation.  When every close in the frame is equal both bands are
+    exactly that close.
     """
     w = bar_window()
-    closes = [F.col("close")] + [F.lag("close", j).over(w) for j in range(1, n)]
-    total = closes[0]
-    for c in closes[1:]:
+    names = [f"_band_c{j}" for j in range(n)]
+    lagged = df.select(
+        "*",
+        *[(F.col("close") if j == 0 else F.lag("close", j).over(w)).alias(names[j]) for j in range(n)],
+    )
+    cols = [F.col(c) for c in names]
+    total = cols[0]
+    for c in cols[1:]:
         total = total + c
-    mean = total / F.lit(float(n))
-    squares = (closes[0] - mean) * (closes[0] - mean)
-    for c in closes[1:]:
+    with_mean = lagged.withColumn("_band_mean", total / F.lit(float(n)))
+    mean = F.col("_band_mean")
+    squares = (cols[0] - mean) * (cols[0] - mean)
+    for c in cols[1:]:
         squares = squares + (c - mean) * (c - mean)
-    spread = F.lit(float(k)) * F.sqrt(squares / F.lit(float(n)))
-    full = closes[-1].isNotNull()
-    flat = F.least(*closes) == F.greatest(*closes)
-    upper = F.when(full, F.when(flat, F.col("close")).otherwise(mean + spread))
-    lower = F.when(full, F.when(flat, F.col("close")).otherwise(mean - spread))
-    return upper, lower
+    with_spread = with_mean.withColumn(
+        "_band_spread", F.lit(float(k)) * F.sqrt(squares / F.lit(float(n)))
+    ).withColumn("_band_flat", F.least(*cols) == F.greatest(*cols))
+    full = cols[-1].isNotNull()
+    flat, spread = F.col("_band_flat"), F.col("_band_spread")
+    banded = with_spread.withColumns(
+        {
+            upper: F.when(full, F.when(flat, F.col("close")).otherwise(mean + spread)),
+            lower: F.when(full, F.when(flat, F.col("close")).otherwise(mean - spread)),
+        }
+    )
+    return banded.drop(*names, "_band_mean", "_band_spread", "_band_flat")
 
 
 def with_gold_columns(bars: DataFrame, sma_period: int = 7) -> DataFrame:
@@ -160,14 +176,12 @@ def decision_inputs(
     rsi_period: int = 14,
 ) -> DataFrame:
     """Gold plus the rule inputs and advertised indicators, over each ticker's whole history."""
-    upper, lower = bollinger_bands(band_period, band_width)
     windowed = bars.select(
         *BAR_COLUMNS,
         daily_return().alias("return_pct"),
         moving_average(7).alias("sma_7"),
         average_volume(volume_period).alias("avg_volume_21"),
-        upper.alias("band_upper"),
-        lower.alias("band_lower"),
     )
+    windowed = with_bollinger_bands(windowed, band_period, band_width)
     full = with_recursive_indicators(windowed, ema_period, rsi_period)
     return full.select(*DECISION_INPUT_COLUMNS)

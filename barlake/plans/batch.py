@@ -150,10 +150,8 @@ def average_volume(spark: SparkSession, tables_dir: str, n: int = 21) -> DataFra
 
 
 def bollinger_bands(spark: SparkSession, tables_dir: str, n: int = 20, k: float = 2.0) -> DataFrame:
-    upper, lower = indicators.bollinger_bands(n, k)
-    return bars(spark, tables_dir).select(
-        "ticker", "trade_date", upper.alias("band_upper"), lower.alias("band_lower")
-    )
+    narrow = bars(spark, tables_dir).select("ticker", "trade_date", "close")
+    return indicators.with_bollinger_bands(narrow, n, k).select("ticker", "trade_date", "band_upper", "band_lower")
 
 
 def exponential_average(spark: SparkSession, tables_dir: str, n: int = 21) -> DataFrame:
@@ -226,8 +224,7 @@ def ticker_history(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_S
 
 def ticker_chart(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_SYMBOL, n: int = 60) -> DataFrame:
     one = symbol_bars(spark, tables_dir, symbol)
-    upper, lower = indicators.bollinger_bands()
-    banded = one.select("ticker", "trade_date", "close", upper.alias("band_upper"), lower.alias("band_lower"))
+    banded = indicators.with_bollinger_bands(one.select("ticker", "trade_date", "close"))
     return market.with_sequence(market.recent_bars(banded, n))
 
 

@@ -35,7 +35,6 @@ def _close(a, b):
 
 def test_worked_example(spark):
     bars = _bars(spark)
-    upper, _ = indicators.bollinger_bands(3)
     windowed = bars.select(
         "ticker",
         "trade_date",
@@ -44,8 +43,8 @@ def test_worked_example(spark):
         indicators.daily_return().alias("return_pct"),
         indicators.moving_average(7).alias("sma_7"),
         indicators.average_volume(21).alias("avg_volume_21"),
-        upper.alias("band_upper"),
     )
+    windowed = indicators.with_bollinger_bands(windowed, 3)
     full = indicators.with_recursive_indicators(windowed, rsi_period=3)
     out = full.withColumn("signal", signals.classify_signal()).orderBy("trade_date").collect()
     for i, r in enumerate(out):
