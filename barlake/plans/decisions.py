@@ -78,7 +78,7 @@ def market_close_run(
     store = layers.fresh_store(spark, "close", root)
     files = layers.land_downloads(spark, tables_dir, store, now)
     layers.write_bronze(layers.all_records(spark, tables_dir, files), store)
-    layers.build_models(spark, store)
+    layers.build_models(spark, store, with_inputs=True)
     decisions = decide_latest(layers.read_inputs(spark, store), decided_at)
     audit = store.path("audit")
     adopt_audit(spark, tables_dir, audit)

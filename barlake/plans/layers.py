@@ -133,11 +133,15 @@ def register_ticker_table(
 
 # -- silver, quarantine, gold, inputs ----------------------------------------------
 
-def build_models(spark: SparkSession, store: Store, dedup: str = "latest") -> DataFrame:
-    """Rebuild silver, quarantine, gold and the decision inputs from stored bronze.
+def build_models(
+    spark: SparkSession, store: Store, dedup: str = "latest", with_inputs: bool = False
+) -> DataFrame:
+    """Rebuild silver, quarantine and gold (and the decision inputs) from stored bronze.
 
     ``dedup='latest'`` keeps one bar per ticker and session (newest download);
-    ``'exact'`` drops only rows equal in all seven columns.  Returns gold.
+    ``'exact'`` drops only rows equal in all seven columns.  The decision-input
+    table that the rule reads is written when ``with_inputs`` is set.  Returns
+    gold.
     """
     bronze = read_bronze(spark, store)
     if dedup == "latest":
@@ -150,7 +154,8 @@ def build_models(spark: SparkSession, store: Store, dedup: str = "latest") -> Da
     write_layer(cleaning.rejected_rows(bronze), store, "quarantine", ["ticker", "source_file", "line_no"])
     bars = store.read(spark, "silver", BAR_COLUMNS)
     write_layer(indicators.gold_performance(bars), store, "gold", ["ticker", "trade_date"])
-    write_layer(indicators.decision_inputs(bars), store, "inputs", ["ticker", "trade_date"])
+    if with_inputs:
+        write_layer(indicators.decision_inputs(bars), store, "inputs", ["ticker", "trade_date"])
     return store.read(spark, "gold", GOLD_COLUMNS)
 
 
