@@ -117,3 +117,15 @@ def test_failed_load_leaves_the_old_bronze_readable(spark, small, tmp_path):
     with pytest.raises(Exception):
         layers.write_bronze(broken, store)
     assert layers.read_bronze(spark, store).count() == before
+
+
+def test_stream_restart_without_new_files_adds_nothing(spark, small, tmp_path):
+    from barlake.sources import tables
+    from barlake.streaming import feed
+
+    root = str(tmp_path / "stream")
+    count = ingest.stream_ingest(spark, small, root=root).count()
+    feed.run_available(
+        ingest.start_ingest(spark, f"{root}/landing", f"{root}/bronze", f"{root}/_checkpoints/ingest")
+    )
+    assert tables.read_stored(spark, f"{root}/bronze").count() == count
