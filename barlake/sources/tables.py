@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_FORMAT = "parquet"
 
 
+# Landed tables that grow with every download; the others stay small.
+LARGE_LANDED = ("price_lines", "provider_bars")
+
+
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed input table ``<tables_dir>/<name>.parquet``."""
-    return spread_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_input(df) if name in LARGE_LANDED else df
 
 
 def spread_input(df: DataFrame) -> DataFrame:
