@@ -75,11 +75,18 @@ def first_version_from(snapshots: DataFrame, numbered: DataFrame) -> DataFrame:
     )
 
 
-def versioned_histories(valid: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Bars of every needed (ticker, version), keyed by a series id in ``ticker``."""
-    known = valid.where(F.col("snapshot_at").isNotNull())
-    best = F.max(F.struct("source_file", *MEASURES)).alias("best")
-    per_download = known.groupBy("ticker", "trade_date", "snapshot_at").agg(best)
+def versioned_histories(typed: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Bars of every needed (ticker, version), keyed by a series id in ``ticker``.
+
+    ``typed`` holds typed records; validity is decided in the aggregate so each
+    record is parsed once.
+    """
+    known = typed.where(F.col("snapshot_at").isNotNull())
+    valid = F.col("trade_date").isNotNull() & F.col("close").isNotNull()
+    best = F.max(F.when(valid, F.struct("source_file", *MEASURES))).alias("best")
+    per_download = (
+        known.groupBy("ticker", "trade_date", "snapshot_at").agg(best).where(F.col("best").isNotNull())
+    )
     nxt = Window.partitionBy("ticker", "trade_date").orderBy("snapshot_at")
     intervals = per_download.withColumn("valid_to", F.lead("snapshot_at").over(nxt))
     snapshots = known.select("ticker", "snapshot_at").distinct()
@@ -110,7 +117,7 @@ def audit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = valid.where(F.col("snapshot_at").isNotNull()).select("ticker", "snapshot_at").distinct()
     located = decision_versions(decided, snapshots)
     numbered = version_numbers(located.where(F.col("version").isNotNull()))
-    histories = versioned_histories(valid, numbered)
+    histories = versioned_histories(batch.typed(spark, tables_dir), numbered)
     replayed = signals.signal_history(indicators.decision_inputs(histories)).select(
         F.col("ticker").alias("series"), "trade_date", F.col("signal").alias("replayed_signal")
     )
