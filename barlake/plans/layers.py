@@ -151,7 +151,10 @@ def build_models(
     else:
         raise ValueError(f"unknown dedup policy {dedup!r}")
     write_layer(silver, store, "silver", ["ticker", "trade_date"])
-    write_layer(cleaning.rejected_rows(bronze), store, "quarantine", ["ticker", "source_file", "line_no"])
+    # Rejected records are few; one unpartitioned table beside silver.
+    tables.replace_table(
+        cleaning.rejected_rows(bronze), store.path("quarantine"), store.fmt, None, ["ticker", "source_file", "line_no"]
+    )
     bars = store.read(spark, "silver", BAR_COLUMNS)
     write_layer(indicators.gold_performance(bars), store, "gold", ["ticker", "trade_date"])
     if with_inputs:
