@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm import words as W
+from barlake.llm.shared import bit_filters, marked
 
 WINDOW = 13
 GRAM = 5
-FILTER_BITS = 25
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -79,26 +79,10 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(cut, f"item_id {kind}, width int, hash long, prints array<long>")
 
 
-def fingerprint_filter(windows: DataFrame, bits: int = FILTER_BITS) -> dict[int, np.ndarray]:
-    """For each width of window a filter of ``2 ** bits`` bits that marks the hashes of its fingerprints.
-
-    There are at most as many widths as words in a window, and at most ``2 ** bits / 64`` rows each come to the driver.
-    """
-    at = F.col("print").bitwiseAND((1 << bits) - 1)
-    words = windows.select("width", F.explode("prints").alias("print")).groupBy("width", F.shiftright(at, 6).alias("word"))
-    found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(print & 63 as int))")).alias("marks")).toArrow()
-    width, word, marks = (found[c].to_numpy() for c in ("width", "word", "marks"))
-    filters = {int(w): np.zeros(1 << (bits - 6), np.uint64) for w in np.unique(width)}
-    for w, table in filters.items():
-        table[word[width == w]] = marks[width == w].view(np.uint64)
-    return filters
-
-
 def _candidates(hashes: np.ndarray, bounds: np.ndarray, width: int, marks: np.ndarray) -> np.ndarray:
     """First words of the windows that hold a fingerprint which the filter knows."""
     starts, prints = fingerprints(hashes, bounds, width)
-    at = prints & np.uint64(len(marks) * 64 - 1)
-    hit = starts[(marks[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1]
+    hit = starts[marked(marks, prints)]
     text = np.searchsorted(bounds, hit, side="right") - 1
     reach = hit[:, None] - np.arange(width - min(GRAM, width) + 1)
     return np.unique(reach[(reach >= bounds[text][:, None]) & (reach + width <= bounds[text + 1][:, None])])
@@ -112,7 +96,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     exactly give one row; a null text has no words. Word identity rests on 64-bit hashes.
     """
     windows = benchmark_windows(benchmark, window)
-    filters = docs.sparkSession.sparkContext.broadcast(fingerprint_filter(windows))
+    filters = docs.sparkSession.sparkContext.broadcast(bit_filters(windows.select("width", F.explode("prints").alias("print")), "width", "print"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in W.text_blocks(batches):
