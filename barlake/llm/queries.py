@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import decontamination, quality, toxicity
 from barlake.llm.near_duplicates import near_duplicate_groups
+from barlake.llm.pages import extract_pages
+from barlake.llm.pieces import Pieces, encode_texts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +44,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, and the one document of each that stays."""
     groups = near_duplicate_groups(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Token ids of every document, by the model at ``model`` or the 32k one in the folder that TOKENIZER_DIR names."""
+    pieces = Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode_texts(_table(spark, tables_dir, "documents"), pieces)

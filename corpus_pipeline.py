@@ -6,11 +6,12 @@ it kept, written as Parquet and read again, so a failed stage can start anew fro
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm import decontamination, near_duplicates, quality, toxicity
+from barlake.llm import decontamination, near_duplicates, pieces, quality, toxicity
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,11 +34,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return decontamination.without_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
+def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of the documents, by the model in the folder that TOKENIZER_DIR names."""
+    return pieces.encode_texts(docs, pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("toxicity", drop_toxic),
     ("near duplicates", near_dedup),
     ("benchmark decontamination", decontaminate),
+    ("token ids", encode),
 ]
 
 
