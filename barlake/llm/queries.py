@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import decontamination, quality, toxicity
+from barlake.llm.class_model import score_texts
 from barlake.llm.near_duplicates import near_duplicate_groups
 from barlake.llm.pages import extract_pages
 from barlake.llm.pieces import Pieces, encode_texts
@@ -55,3 +56,10 @@ def token_ids(spark: SparkSession, tables_dir: str, model: str | None = None) ->
     """Token ids of every document, by the model at ``model`` or the 32k one in the folder that TOKENIZER_DIR names."""
     pieces = Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encode_texts(_table(spark, tables_dir, "documents"), pieces)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is by a class-based model of the corpus without the held-out seventh of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
