@@ -28,6 +28,8 @@ CLASSES = 48
 OWN_WORDS = 1000
 ENDINGS = 1000
 KNOWN_WORDS = 1 << 19
+#: Tokens that a word or ending must have to be clustered on its own; rarer ones together show how often new ones come.
+LEAST_COUNT = 10
 DISCOUNT = 0.75
 ROUNDS = 8
 END_WORD = np.uint64(0)
@@ -109,12 +111,17 @@ class Vocabulary(NamedTuple):
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    # A histogram over powers of counts finds the least count of frequent words, without sorting all words.
+    step = F.floor(F.log2("n") * 8)
+    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    within = np.cumsum([r["count"] for r in steps]) <= KNOWN_WORDS
+    least = steps[int(within.sum()) - 1].step if within.any() else 1 << 10
+    top = counts.where((step >= least) | (F.col("word") == int(END_WORD))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, endings, n = top["word"].to_numpy().view(np.uint64), top["ending"].to_numpy(), top["n"].to_numpy()
     place = np.arange(len(words))
-    own = np.where((place < OWN_WORDS) | (words == END_WORD), 0, -1)
+    own = np.where((place < OWN_WORDS) & (n >= LEAST_COUNT) | (words == END_WORD), 0, -1)
     own[own == 0] = np.arange((own == 0).sum())
-    found = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).orderBy(F.desc("n"), "ending").limit(ENDINGS).toArrow()
+    found = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "ending").limit(ENDINGS).toArrow()
     order = np.argsort(found["ending"].to_numpy())
     kept = found["ending"].to_numpy()[order]
     behind = np.zeros((len(kept) + 1, 2))
@@ -175,7 +182,8 @@ def fit_class_model(docs: DataFrame, training: Column) -> tuple[ClassModel | Non
     joint, item_counts = member.T @ pairs @ member, pairs.sum(0) + 1e-3
     class_counts = item_counts @ member
     prior = class_counts / class_counts.sum()
-    transition = (joint + prior * CLASSES) / (joint.sum(1, keepdims=True) + CLASSES)
+    kinds = np.maximum((joint > 0).sum(1, keepdims=True), 1)  # the more classes follow one, the likelier is a new one
+    transition = (joint + prior * kinds) / (joint.sum(1, keepdims=True) + kinds)
     return ClassModel(vocabulary, of, np.log(transition), np.log(item_counts / class_counts[of])), counts
 
 

@@ -26,7 +26,7 @@ DISCOUNT = 0.75
 #: Evidence that a single word must exceed to count: natural logs of its likelihood ratio.
 MARGIN = 6.0
 SPACE = np.uint64(0x20)
-#: Labelled rows that the model is fitted on at most, and every how many of them are kept for the curve.
+#: Labelled rows that the model is fitted on, about, and every how many of them are kept for the curve.
 FIT_ROWS = 20_000
 CURVE_PART = 4
 
@@ -138,7 +138,7 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
-    """A model of at most ``rows`` texts that ``labels.toxic`` marks (1) or not (0). Without such rows every score is 0.5."""
+    """A model of about ``rows`` texts that ``labels.toxic`` marks (1) or not (0). Without such rows every score is 0.5."""
     texts = labelled_texts(docs, labels, "toxic", rows)
     curve = texts["place"] % CURVE_PART == 0
 
