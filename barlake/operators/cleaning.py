@@ -100,11 +100,6 @@ def bars_as_of(typed: DataFrame, as_of) -> DataFrame:
     return latest_snapshot_wins(known)
 
 
-def bars_from_bronze(bronze: DataFrame) -> DataFrame:
-    """Deduplicated bars (newest download wins) straight from bronze, bar columns only."""
-    return latest_snapshot_wins(typed_records(bronze)).select(*BAR_COLUMNS)
-
-
 def rejection_reason(typed: DataFrame) -> F.Column:
     return F.when(F.col("trade_date").isNull(), F.lit("no_date")).otherwise(F.lit("bad_close"))
 
@@ -197,8 +192,3 @@ def stage_positional(
         parse_integer_text(named["volume"]).alias("volume"),
         F.lit(ticker).alias("ticker"),
     )
-
-
-def lineage_bars(valid: DataFrame) -> DataFrame:
-    """Latest-wins bars with their lineage columns, in the stored column order."""
-    return latest_snapshot_wins(valid).select(*LINEAGE_BAR_COLUMNS)

@@ -63,10 +63,6 @@ def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- bronze and silver -----------------------------------------------------------
 
-def load_bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze(spark, tables_dir)
-
-
 def count_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.count_by_ticker(bronze(spark, tables_dir))
 

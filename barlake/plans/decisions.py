@@ -41,7 +41,9 @@ def read_audit(spark: SparkSession, audit_path: str, fmt: str = tables.DEFAULT_F
 
 
 def adopt_audit(spark: SparkSession, tables_dir: str, audit_path: str) -> None:
-    """Start an audit table at ``audit_path`` holding the landed audit rows as they are."""
+    """Start an audit table at ``audit_path`` with the landed audit rows as they are; one that exists holds them already."""
+    if tables.path_exists(spark, audit_path):
+        return
     existing = tables.read_landed(spark, tables_dir, "decision_log")
     tables.append_table(existing.select(*AUDIT_TEXT_SCHEMA.names), audit_path)
 
@@ -51,6 +53,14 @@ def latest_decisions(spark: SparkSession, tables_dir: str, decided_at=DEFAULT_DE
     return decide_latest(batch.inputs(spark, tables_dir), decided_at)
 
 
+def record_latest_decisions(
+    spark: SparkSession, tables_dir: str, decided_at=DEFAULT_DECIDED_AT, root: str | None = None
+) -> DataFrame:
+    """Decide on every ticker's newest bar, append the decisions to the audit and return them."""
+    append_decision_audit(spark, tables_dir, decided_at, root)
+    return latest_decisions(spark, tables_dir, decided_at)
+
+
 def append_decision_audit(
     spark: SparkSession, tables_dir: str, decided_at=DEFAULT_DECIDED_AT, root: str | None = None
 ) -> DataFrame:
@@ -76,8 +86,8 @@ def market_close_run(
     from the stored decision inputs.
     """
     store = layers.fresh_store(spark, "close", root)
-    files = layers.land_downloads(spark, tables_dir, store, now)
-    layers.write_bronze(layers.all_records(spark, tables_dir, files), store)
+    layers.land_downloads(spark, tables_dir, store, now)
+    layers.write_bronze(layers.all_records(spark, tables_dir, store), store)
     layers.build_models(spark, store, with_inputs=True)
     decisions = decide_latest(layers.read_inputs(spark, store), decided_at)
     audit = store.path("audit")

@@ -4,18 +4,21 @@ A :class:`Store` is one root folder.  Every layer is replaced as a whole
 through :func:`barlake.sources.tables.replace_table` (write beside, then swap),
 so a failure in any layer leaves the earlier tables readable.  Bronze, silver
 and gold are partitioned by ticker: a ticker's folder can be rewritten alone
-(:func:`merge_silver_bars`, :func:`incremental_gold_refresh`) and a ticker
-filter prunes folders.  The partition column is a copy of ``ticker`` so the
-stored ticker text, including '' and all-digit names, reads back exactly.
+(:func:`merge_silver_bars`, :func:`incremental_gold_refresh`).  The partition
+column is a copy of ``ticker`` so the stored ticker text, including '' and
+all-digit names, reads back exactly; merges filter by it to read only the
+folders of the tickers they touch.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barlake.operators import cleaning, indicators, quality, universe
 from barlake.plans import batch
@@ -29,11 +32,14 @@ from barlake.schemas import (
     BRONZE_SCHEMA,
     DECISION_INPUT_COLUMNS,
     FETCHED_SCHEMA,
+    DECISION_INPUT_SCHEMA,
     GOLD_COLUMNS,
+    GOLD_SCHEMA,
     LINEAGE_BAR_COLUMNS,
+    LINEAGE_BAR_SCHEMA,
 )
 from barlake.sources import tables
-from barlake.sources.landing import bronze_from_records, read_csv_snapshots
+from barlake.sources.landing import bronze_from_records, read_csv_snapshots, snapshot_glob
 from barlake.sources.provider import fetch_daily_bars
 from barlake.sources.snapshots import write_csv_snapshots
 
@@ -41,6 +47,14 @@ PART = "part_ticker"
 DEFAULT_NOW = "2025-01-02 18:30:00"
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
 
+# Declared, so that a layer without rows, which has no files, can still be read.
+LAYER_SCHEMAS = {
+    "bronze": BRONZE_SCHEMA,
+    "silver": LINEAGE_BAR_SCHEMA,
+    "gold": GOLD_SCHEMA,
+    "inputs": DECISION_INPUT_SCHEMA,
+}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -57,7 +71,9 @@ class Store:
         return self.path("landing")
 
     def read(self, spark: SparkSession, layer: str, columns: list[str]) -> DataFrame:
-        return tables.read_stored(spark, self.path(layer), self.fmt).select(*columns)
+        """A layer's rows.  Filters on ``PART``, the folder of a ticker, prune folders; select it with the columns."""
+        schema = StructType([*LAYER_SCHEMAS[layer].fields, StructField(PART, StringType())])
+        return tables.read_stored(spark, self.path(layer), self.fmt, schema).select(*columns)
 
 
 def fresh_store(spark: SparkSession, label: str, root: str | None = None) -> Store:
@@ -122,11 +138,12 @@ def register_ticker_table(
     store = fresh_store(spark, "bronze", root)
     write_bronze(batch.landed_records(spark, tables_dir), store)
     tables.create_namespace(spark, namespace)
-    name = f"{namespace}.`{ticker.lower()}_bronze`"
+    # The catalog ignores case; tickers that differ only in it get names of their own.
+    own = "" if ticker == ticker.upper() else f"_{zlib.crc32(ticker.encode()):08x}"
+    name = f"{namespace}.`{ticker.lower()}_bronze{own}`"
     folder = ticker_folder(spark, store, "bronze", ticker)
     if tables.path_exists(spark, folder):
         tables.register_external_table(spark, name, folder, store.fmt, BRONZE_SCHEMA.toDDL())
-        tables.list_tables(spark, namespace)
         return spark.table(name).select(*BRONZE_COLUMNS)
     return spark.createDataFrame([], BRONZE_SCHEMA)
 
@@ -166,6 +183,40 @@ def read_inputs(spark: SparkSession, store: Store) -> DataFrame:
     return store.read(spark, "inputs", DECISION_INPUT_COLUMNS)
 
 
+# -- single layers ---------------------------------------------------------------
+
+def _stored_model(spark: SparkSession, rows: DataFrame, layer: str, columns: list[str], label: str, root: str | None) -> DataFrame:
+    """Replace one layer as a whole and read it back."""
+    store = fresh_store(spark, label, root)
+    write_layer(rows, store, layer, ["ticker", "trade_date"])
+    return store.read(spark, layer, columns)
+
+
+def store_silver(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The silver table, built from stored bronze: valid records typed, exact repeats dropped."""
+    store = fresh_store(spark, "silver", root)
+    write_bronze(batch.landed_records(spark, tables_dir), store)
+    return _stored_model(spark, cleaning.silver_bars(read_bronze(spark, store)), "silver", BAR_COLUMNS, "silver", store.root)
+
+
+def store_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The gold table: every bar with its return and 7-bar mean."""
+    return _stored_model(spark, batch.gold_performance(spark, tables_dir), "gold", GOLD_COLUMNS, "gold", root)
+
+
+def store_inputs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The decision-input table that the rule reads."""
+    return _stored_model(spark, batch.decision_inputs(spark, tables_dir), "inputs", DECISION_INPUT_COLUMNS, "inputs", root)
+
+
+def store_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The quarantine table: every rejected record, kept beside silver."""
+    store = fresh_store(spark, "quarantine", root)
+    rows = batch.rejected_rows(spark, tables_dir)
+    tables.replace_table(rows, store.path("quarantine"), store.fmt, None, ["ticker", "source_file", "line_no"])
+    return tables.read_stored(spark, store.path("quarantine"), store.fmt, rows.schema)
+
+
 # -- downloads -------------------------------------------------------------------
 
 def refresh_universe(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
@@ -207,11 +258,11 @@ def ingest_market_data(
     )
 
 
-def all_records(spark: SparkSession, tables_dir: str, files: list[str]) -> DataFrame:
-    """The landed-records table plus the records of newly landed snapshot files."""
+def all_records(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
+    """The landed-records table plus the records of every snapshot file in the store, of this and earlier downloads."""
     records = batch.landed_records(spark, tables_dir)
-    if files:
-        records = records.unionByName(read_csv_snapshots(spark, files))
+    if tables.path_matches(spark, snapshot_glob(store.landing)):
+        records = records.unionByName(read_csv_snapshots(spark, snapshot_glob(store.landing)))
     return records
 
 
@@ -224,15 +275,18 @@ def refresh_market_layers(
 ) -> DataFrame:
     """The ingest request end to end, in one session: download, land, bronze, silver, gold."""
     store = fresh_store(spark, "refresh", root)
-    files = land_downloads(spark, tables_dir, store, now, symbol)
-    write_bronze(all_records(spark, tables_dir, files), store)
+    land_downloads(spark, tables_dir, store, now, symbol)
+    write_bronze(all_records(spark, tables_dir, store), store)
     return build_models(spark, store)
 
 
 # -- incremental maintenance ------------------------------------------------------
 
 def _replace_ticker_folders(spark: SparkSession, store: Store, layer: str, staged: str) -> None:
-    """Swap the staged ticker folders into a layer, one folder at a time."""
+    """Swap the staged ticker folders into a layer, one folder at a time.
+
+    A folder leaves the staging area only when it takes its place, so a swap that was cut short can be finished by calling this again.
+    """
     run = uuid.uuid4().hex[:12]
     target = store.path(layer)
     for folder in tables.list_folder(spark, staged):
@@ -244,10 +298,18 @@ def _replace_ticker_folders(spark: SparkSession, store: Store, layer: str, stage
         tables.rename_path(spark, f"{staged}/{folder}", dst)
 
 
+def finish_swaps(spark: SparkSession, store: Store, layer: str) -> None:
+    """Finish swaps that a failure cut short: staged folders whose write had succeeded still take their places."""
+    for name in tables.list_folder(spark, f"{store.root}/_staging"):
+        staged = f"{store.root}/_staging/{name}"
+        if name.startswith(f"{layer}-tickers-") and tables.path_exists(spark, f"{staged}/_SUCCESS"):
+            _replace_ticker_folders(spark, store, layer, staged)
+
+
 def rewrite_tickers(df: DataFrame, store: Store, layer: str, sort_by: list[str]) -> None:
     """Replace the ticker folders present in ``df``; other tickers' files stay untouched."""
     spark = df.sparkSession
-    staged = f"{store.root}/_staging/{layer}-{uuid.uuid4().hex[:12]}"
+    staged = f"{store.root}/_staging/{layer}-tickers-{uuid.uuid4().hex[:12]}"
     out = _partitioned(df).hint("rebalance", PART).sortWithinPartitions(*sort_by)
     out.write.format(store.fmt).partitionBy(PART).save(staged)
     _replace_ticker_folders(spark, store, layer, staged)
@@ -259,15 +321,19 @@ def merge_bars(current: DataFrame, incoming_valid: DataFrame) -> DataFrame:
     Only tickers with incoming records are returned, each with its full merged
     history.  Merging the same records again gives the same rows.
     """
-    touched = incoming_valid.select("ticker").distinct()
-    stored = current.join(touched, "ticker", "left_semi").select(*LINEAGE_BAR_COLUMNS)
+    touched = incoming_valid.select("ticker", F.col("ticker").alias(PART)).distinct()
+    # The folder of '' reads back as null, so its few rows are matched by the ticker itself.
+    named = current.where(F.col(PART).isNotNull()).join(touched, PART, "left_semi")
+    unnamed = current.where(F.col(PART).isNull()).join(touched, "ticker", "left_semi")
+    stored = named.select(*LINEAGE_BAR_COLUMNS).unionByName(unnamed.select(*LINEAGE_BAR_COLUMNS))
     incoming = incoming_valid.select(*LINEAGE_BAR_COLUMNS)
     return cleaning.latest_snapshot_wins(stored.unionByName(incoming)).select(*LINEAGE_BAR_COLUMNS)
 
 
 def merge_silver(spark: SparkSession, store: Store, incoming_valid: DataFrame) -> DataFrame:
     """Merge valid records into stored silver by key; returns the touched tickers."""
-    current = store.read(spark, "silver", LINEAGE_BAR_COLUMNS)
+    finish_swaps(spark, store, "silver")
+    current = store.read(spark, "silver", [*LINEAGE_BAR_COLUMNS, PART])
     merged = merge_bars(current, incoming_valid)
     # The merged rows are written to staging before any silver folder moves, so
     # the plan never reads a folder it replaces.
@@ -311,5 +377,6 @@ def incremental_gold_refresh(
     )
     touched = merge_silver(spark, store, cleaning.valid_records(bronze_from_records(after)))
     bars = store.read(spark, "silver", BAR_COLUMNS).join(touched, "ticker", "left_semi")
+    finish_swaps(spark, store, "gold")
     rewrite_tickers(indicators.gold_performance(bars), store, "gold", ["ticker", "trade_date"])
     return store.read(spark, "gold", GOLD_COLUMNS)

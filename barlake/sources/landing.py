@@ -49,7 +49,28 @@ def _relative_snapshot_path(file_path) -> F.Column:
     return F.when(rel != "", rel).otherwise(decoded)
 
 
-def read_csv_snapshots(spark: SparkSession, paths, stream: bool = False, infer: bool = False) -> DataFrame:
+def _snapshot_lines(raw: DataFrame) -> DataFrame:
+    """Text fields of CSV lines with their file, its arrival, and the byte at which their split starts."""
+    return raw.select(
+        _relative_snapshot_path(F.col("_metadata.file_path")).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        *[F.col(c).cast("string").alias(c.lower()) for c in CSV_HEADER],
+    )
+
+
+def number_records(lines: DataFrame) -> DataFrame:
+    """Landed records from snapshot lines: each gets its number after the header.
+
+    A split is read in order by one task, so the split's start and the row's
+    position give the order of lines however many splits a file has.
+    """
+    per_file = Window.partitionBy("source_file").orderBy("_block", "_pos")
+    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
+    return conform_records(placed.withColumn("line_no", F.row_number().over(per_file).cast("int")))
+
+
+def read_csv_snapshots(spark: SparkSession, paths, infer: bool = False) -> DataFrame:
     """Read landed CSV snapshot files as landed records.
 
     The schema is declared all-text and the header is checked against it, so a
@@ -58,35 +79,24 @@ def read_csv_snapshots(spark: SparkSession, paths, stream: bool = False, infer:
     landing folder on, ``landed_at`` the file's modification time and
     ``line_no`` the record number after the header.
     """
-    reader = (spark.readStream if stream else spark.read).format("csv").option("header", True)
-    if infer and not stream:
+    reader = spark.read.format("csv").option("header", True)
+    if infer:
         # Inference costs an extra pass over every file; the result is cast back to text.
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(CSV_TEXT_SCHEMA).option("enforceSchema", False)
-    raw = reader.option("mode", "PERMISSIVE").load(paths)
-    if infer and not stream:
-        raw = raw.select(*[F.col(c).cast("string").alias(c) for c in CSV_HEADER], "_metadata")
-    base = raw.select(
-        _relative_snapshot_path(F.col("_metadata.file_path")).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *[F.col(c).alias(c.lower()) for c in CSV_HEADER],
-    )
-    if stream:
-        return base.drop("_pos").withColumn("line_no", F.lit(None).cast("int"))
-    # A snapshot holds one ticker's trailing two years (about 500 records), far
-    # below a file split, so a file is read by one task in order and its ids
-    # increase with the line; the window below is bounded by one file.
-    per_file = Window.partitionBy("source_file").orderBy("_pos")
-    return conform_records(
-        base.withColumn("line_no", F.row_number().over(per_file).cast("int")).drop("_pos")
-    )
+    return number_records(_snapshot_lines(reader.load(paths)))
+
+
+def stream_csv_snapshots(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Lines of snapshot files as they land under ``landing_root``; number each batch with :func:`number_records`."""
+    reader = spark.readStream.format("csv").option("header", True).option("enforceSchema", False)
+    return _snapshot_lines(reader.schema(CSV_TEXT_SCHEMA).load(snapshot_glob(landing_root)))
 
 
-def bronze_rows(records: DataFrame) -> DataFrame:
-    """Bronze from landed records, in the bronze column order."""
-    return bronze_from_records(records).select(*BRONZE_COLUMNS)
+def snapshot_glob(landing_root: str) -> str:
+    """Pattern of every snapshot file under a landing root."""
+    return f"{landing_root.rstrip('/')}/{LANDING_FOLDER}/*/*.csv"
 
 
 def read_csv_positional(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,31 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_FORMAT = "parquet"
 
 
-# Landed tables that grow with every download; the others stay small.
-LARGE_LANDED = ("price_lines", "provider_bars")
-
-
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed input table ``<tables_dir>/<name>.parquet``."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_input(df) if name in LARGE_LANDED else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
-
-    A table stored as one large row group is read by one task, which would
-    then parse every record alone.  Only then are its rows dealt round-robin
-    over the task slots; a table with enough splits (any large table) is left
-    as it is, so no shuffle is added at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (a remote client) keep the plan as it is.
-        return df
-    return df.repartition(slots) if splits < slots else df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema=None) -> DataFrame:
@@ -62,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file fits the pattern."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return bool(len(fs.globStatus(jpath) or []))
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file or folder; the parent of ``dst`` is created when missing."""
     fs, jsrc = _hadoop_fs(spark, src)
@@ -132,14 +116,17 @@ def register_external_table(
 ) -> DataFrame:
     """Name existing files as a catalog table without copying them.
 
-    Does nothing when the name already exists.  A partitioned table's
-    partitions are discovered afterwards, otherwise it would read as empty.
+    An external table of that name is registered anew, which touches no files, so the
+    name always shows what ``path`` holds now. A managed table owns its files and
+    is never replaced. Partitions are discovered afterwards.
     """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table")
+        spark.sql(f"DROP TABLE {name}")
     cols = f"({schema_ddl})" if schema_ddl else ""
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt}{parts} LOCATION '{path}'"
-    )
+    spark.sql(f"CREATE TABLE {name} {cols} USING {fmt}{parts} LOCATION '{path}'")
     if partitioned_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

@@ -46,7 +46,7 @@ def read_record_stream(spark: SparkSession, landing_dir: str, max_files: int | N
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{landing_dir.rstrip('/')}/wave-*")
+    return reader.option("recursiveFileLookup", True).parquet(landing_dir)
 
 
 def run_available(writer: DataStreamWriter) -> None:

@@ -1,36 +1,52 @@
-"""Streaming bronze load: each landed record once, surviving restarts."""
+"""Streaming bronze load: each landed record once, surviving restarts.
+
+A record is its file and its number in it.  Every micro-batch adds only records
+that bronze does not hold yet, so a second delivery of a file, whenever it comes,
+adds nothing, and an old file that arrives late is loaded like any other.  A batch
+that is run again after a failure adds what the first attempt did not.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.plans import batch
 from barlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from barlake.sources import tables
-from barlake.sources.landing import bronze_from_records
+from barlake.sources.landing import bronze_from_records, number_records, stream_csv_snapshots
 from barlake.streaming.feed import read_record_stream, replay
 
-# Copies of a delivery share their arrival time, so the watermark can expire
-# the de-duplication state once arrivals move past it.
-DEDUP_DELAY = "1 day"
+RECORD_KEY = ["source_file", "line_no"]
 
 
-def bronze_stream(records: DataFrame) -> DataFrame:
-    """Bronze rows from a record stream, a second delivery of a record adding nothing."""
-    once = records.withWatermark("landed_at", DEDUP_DELAY).dropDuplicates(
-        ["source_file", "line_no", "landed_at"]
-    )
-    return bronze_from_records(once)
+def append_new_records(records: DataFrame, bronze_path: str) -> None:
+    """Append the records whose file and number bronze does not hold."""
+    spark = records.sparkSession
+    rows = bronze_from_records(records).dropDuplicates(RECORD_KEY)
+    if tables.path_exists(spark, bronze_path):
+        held = tables.read_stored(spark, bronze_path, schema=BRONZE_SCHEMA).select(*RECORD_KEY)
+        rows = rows.join(held, RECORD_KEY, "left_anti")
+    tables.append_table(rows.select(*BRONZE_COLUMNS), bronze_path)
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, bronze_path: str, checkpoint: str):
-    stream = bronze_stream(read_record_stream(spark, landing_dir))
-    return (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", bronze_path)
-    )
+def _ingest(stream: DataFrame, records: Callable[[DataFrame], DataFrame], bronze_path: str, checkpoint: str) -> DataStreamWriter:
+    def load(batch_df: DataFrame, batch_id: int) -> None:
+        append_new_records(records(batch_df), bronze_path)
+
+    return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+
+
+def start_ingest(spark: SparkSession, landing_dir: str, bronze_path: str, checkpoint: str) -> DataStreamWriter:
+    """Load landed record files into bronze."""
+    return _ingest(read_record_stream(spark, landing_dir), lambda rows: rows, bronze_path, checkpoint)
+
+
+def start_snapshot_ingest(spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str) -> DataStreamWriter:
+    """Load CSV snapshot files into bronze as they land."""
+    return _ingest(stream_csv_snapshots(spark, landing_root), number_records, bronze_path, checkpoint)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
