@@ -209,6 +209,14 @@ def store_inputs(spark: SparkSession, tables_dir: str, root: str | None = None)
     return _stored_model(spark, batch.decision_inputs(spark, tables_dir), "inputs", DECISION_INPUT_COLUMNS, "inputs", root)
 
 
+def silver_quarantine_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The quarantine table as the layer build stores it beside silver, to check the write path."""
+    store = fresh_store(spark, "quarantine", root)
+    write_bronze(batch.landed_records(spark, tables_dir), store)
+    build_models(spark, store)
+    return tables.read_stored(spark, store.path("quarantine"), store.fmt, batch.rejected_rows(spark, tables_dir).schema)
+
+
 def store_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The quarantine table: every rejected record, kept beside silver."""
     store = fresh_store(spark, "quarantine", root)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.operators import indicators, signals
+from barlake.operators import cleaning, indicators, signals
 from barlake.plans import batch
 from barlake.schemas import MEASURES
 
@@ -83,7 +83,7 @@ def versioned_histories(typed: DataFrame, numbered: DataFrame) -> DataFrame:
     """
     known = typed.where(F.col("snapshot_at").isNotNull())
     valid = F.col("trade_date").isNotNull() & F.col("close").isNotNull()
-    best = F.max(F.when(valid, F.struct("source_file", *MEASURES))).alias("best")
+    best = F.max(F.when(valid, F.struct(*cleaning.RANK_FIELDS[1:]))).alias("best")
     per_download = (
         known.groupBy("ticker", "trade_date", "snapshot_at").agg(best).where(F.col("best").isNotNull())
     )
@@ -134,3 +134,10 @@ def audit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         rep.alias("replayed_signal"),
         F.when(rec.isNotNull() & rep.isNotNull(), rec == rep).alias("matches"),
     )
+
+
+def audit_replay_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many download versions the replay of each ticker's decisions needs, to size it."""
+    decided = batch.audit_latest_decisions(spark, tables_dir).where(F.col("decided_at").isNotNull())
+    snapshots = batch.valid(spark, tables_dir).where(F.col("snapshot_at").isNotNull()).select("ticker", "snapshot_at").distinct()
+    return decision_versions(decided, snapshots).groupBy("ticker").agg(F.count_distinct("version").alias("versions"))

@@ -153,8 +153,8 @@ def start_signals(spark: SparkSession, landing_dir: str, audit_path: str, checkp
     )
 
 
-def stream_signals(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
-    """Replay the landed records through the streaming decisions; returns accepted ones."""
+def replay_signals(spark: SparkSession, tables_dir: str, waves: int, root: str | None) -> str:
+    """Replay the landed records through the streaming decisions; returns the folder of their output."""
     root = root or tables.new_work_dir(spark, "stream-signals")
     landing, audit, checkpoint = f"{root}/landing", f"{root}/decisions", f"{root}/_checkpoints/signals"
     replay(
@@ -164,7 +164,12 @@ def stream_signals(spark: SparkSession, tables_dir: str, waves: int = 3, root: s
         lambda: start_signals(spark, landing, audit, checkpoint),
         waves,
     )
-    out = tables.read_stored(spark, audit, schema=OUTPUT_SCHEMA)
+    return audit
+
+
+def stream_signals(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
+    """The decisions that the stream takes on the landed records, one for each accepted bar."""
+    out = tables.read_stored(spark, replay_signals(spark, tables_dir, waves, root), schema=OUTPUT_SCHEMA)
     return out.where(F.col("status") == "accepted").select(
         "ticker", "trade_date", "close", "signal", "source_file"
     )
@@ -174,3 +179,8 @@ def late_records(spark: SparkSession, decisions_path: str) -> DataFrame:
     """Late or revised records per ticker, counted from the decision output."""
     out = tables.read_stored(spark, decisions_path, schema=OUTPUT_SCHEMA)
     return out.where(F.col("status") == "late").groupBy("ticker").agg(F.count(F.lit(1)).alias("late_records"))
+
+
+def stream_late_records(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
+    """How many records of each ticker the stream flagged as late or revised, to watch feed disorder."""
+    return late_records(spark, replay_signals(spark, tables_dir, waves, root))

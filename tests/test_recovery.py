@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.plans import batch, decisions, layers
+from barlake.plans import batch, decisions, layers, replay
 from barlake.schemas import BRONZE_SCHEMA, LINEAGE_BAR_COLUMNS, RECORD_SCHEMA
 from barlake.sources import tables
-from barlake.streaming import feed, ingest, upsert
+from barlake.streaming import feed, ingest, signals, upsert
 from tests.conftest import data_dir, normalize_rows, spark_rows_utc
 
 
@@ -98,3 +98,27 @@ def test_registered_name_follows_the_newest_bronze(spark, small):
     layers.register_bronze_table(spark, data_dir("odd"), "moving_bronze")
     assert layers.register_bronze_table(spark, small, "moving_bronze").count() == batch.landed_records(spark, small).count()
     assert spark.table("moving_bronze").count() == batch.landed_records(spark, small).count()
+
+
+def test_late_records_and_decisions_are_all_valid_records(spark, small):
+    late = signals.stream_late_records(spark, small)
+    accepted = signals.stream_signals(spark, small).groupBy("ticker").count()
+    both = accepted.join(late, "ticker", "full").select("ticker", F.expr("coalesce(count, 0) + coalesce(late_records, 0) AS n"))
+    valid = batch.valid(spark, small).groupBy("ticker").agg(F.count("*").alias("n"))
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, valid.collect()))
+
+
+def test_stored_quarantine_holds_the_rejected_records(spark, small):
+    assert normalize_rows(layers.silver_quarantine_table(spark, small).collect()) == normalize_rows(batch.rejected_rows(spark, small).collect())
+
+
+def test_replay_needs_as_many_versions_as_it_numbers(spark, small):
+    needed = {r.ticker: r.versions for r in replay.audit_replay_versions(spark, small).collect()}
+    decided = batch.audit_latest_decisions(spark, small).where("decided_at is not null").select("ticker", "decided_at").collect()
+    known = {}
+    for r in batch.valid(spark, small).where("snapshot_at is not null").select("ticker", "snapshot_at").distinct().collect():
+        known.setdefault(r.ticker, []).append(r.snapshot_at)
+    expected = {r.ticker: set() for r in decided}
+    for r in decided:
+        expected[r.ticker] |= set(sorted(t for t in known.get(r.ticker, []) if t <= r.decided_at)[-1:])
+    assert needed == {ticker: len(versions) for ticker, versions in expected.items()}
