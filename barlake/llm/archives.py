@@ -132,7 +132,7 @@ def write_warc(records: DataFrame, folder: str, order: Column, smallest: int = 0
 
     columns = [field.split(" ")[0] for field in RECORD.split(", ")] + ["first_id", "first_uri", "first_date"]
     warc = records.join(again, "record_id", "left").select(columns).mapInArrow(rendered, "value binary").select(F.col("value").cast("string"))
-    warc.write.option("lineSep", END.decode()).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    warc.write.option("lineSep", END.decode()).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
 
 
 def _parsed_warc(content: bytes) -> Iterator[dict]:
