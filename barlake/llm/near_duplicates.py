@@ -76,22 +76,30 @@ def _token(tree: int, level: int) -> Column:
     return F.element_at("tokens", (tree * ROOT + level) % TOKENS + 1)
 
 
-def _nodes(sets: DataFrame, weight: int) -> DataFrame:
+def _nodes(sets: DataFrame, weight: int, depth: int) -> DataFrame:
     """``node`` and ``set_id`` of every set in a node that holds others and is small enough to compare.
 
-    A node of the same members as another one, which similar trees often have, is left out.
+    A node of the same members as another one, which similar trees often have, is left out. Sets that still share
+    a heavy node after ``depth`` tokens are almost equal: they are dealt out to parts that all hold the node's first
+    set, which links them, so that no task gathers a group of unbounded size.
     """
     roots = F.array(*[F.xxhash64(F.lit(t), *[_token(t, k) for k in range(ROOT)]) for t in range(TREES)])
     front = sets.select("set_id", "n_shingles", F.posexplode(roots).alias("tree", "node"))
     done = None
-    for level in range(ROOT, TOKENS + 1):
-        sizes = front.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight"), F.expr("bit_xor(xxhash64(set_id))").alias("who"))
+    for level in range(ROOT, depth + 1):
+        sizes = front.groupBy("node").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight"), F.expr("bit_xor(xxhash64(set_id))").alias("who"), F.min("set_id").alias("leader"))
         sizes = sizes.where("members > 1").withColumn("large", (F.col("members") > 2) & (F.col("weight") > weight))
         front = settled(front.join(sizes, "node"))
-        leaves = front.where(~F.col("large") if level < TOKENS else F.lit(True))
+        leaves = front.where(~F.col("large")).select("node", "set_id", "members", "weight", "who")
         done = leaves if done is None else done.union(leaves)
         large = front.where("large").select("set_id", "n_shingles", "tree", "node")
-        if level == TOKENS or large.isEmpty():
+        if large.isEmpty():
+            break
+        if level == depth:
+            parts = F.ceil(F.col("weight") / weight)
+            own = F.when(F.col("set_id") == F.col("leader"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_id"), parts)))
+            dealt = front.where("large").select("node", "set_id", "members", "weight", F.explode(own).alias("part")).withColumn("node", F.xxhash64("node", "part"))
+            done = done.union(dealt.select("node", "set_id", "members", "weight", F.col("node").alias("who")))
             break
         # The tree's number only turns up as data here, so its next token is picked by position.
         place = (F.col("tree") * ROOT + level) % TOKENS + 1
@@ -154,7 +162,7 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links()
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85, weight: int = NODE_WEIGHT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 85, weight: int = NODE_WEIGHT, depth: int = TOKENS) -> DataFrame:
     """Groups of documents that links of at least ``percent`` % similarity connect.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and
@@ -164,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, weight: int = NODE
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = settled(texts.mapInArrow(_described, f"doc_id {kind}, n_shingles long, set_id long, tokens array<int>"))
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("first")).select("set_id", "first.*")
-    nodes = settled(_nodes(sets, weight))
+    nodes = settled(_nodes(sets, weight, depth))
 
     active = nodes.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id").select("set_id", F.xxhash64("doc_id").alias("doc"), F.lit(0).alias("all"))
     active = settled(active)

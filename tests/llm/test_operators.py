@@ -115,6 +115,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, weight):
     assert len(rows) == len(texts)
 
 
+def test_heavy_groups_of_almost_equal_texts_are_dealt_out(spark):
+    words, texts = prose(4, 150).split(), [prose(99, 150)]
+    for k in range(80):
+        texts.append(" ".join([*words[:k], f"new{k}", *words[k + 1 :]]))
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), weight=1000, depth=near_duplicates.ROOT).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0} | {i: 1 for i in range(1, 81)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
