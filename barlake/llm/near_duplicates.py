@@ -5,8 +5,8 @@ nodes by their minwise tokens: two sets agree on one with a probability equal to
 similarity. Every tree starts with a path of ``ROOT`` tokens, and a node that is still
 too heavy to compare at once branches again by the next token. Inside a small node all
 whole sets are compared, so a link never rests on an estimate. Similar sets that one
-tree parts meet in another: at similarity 0.85 a tree keeps 61 % of the pairs and eight
-trees together 99.9 %.
+tree parts meet in another: at similarity 0.85 a tree keeps 61 % of the pairs and sixteen
+trees together miss one in four million.
 
 Equal sets are one vertex from the start, and nodes hand on links that span their
 groups instead of all pairs, so the work does not grow with the square of a group.
@@ -27,9 +27,11 @@ from barlake.llm.components import connected_components
 from barlake.llm.shared import bit_filters, marked, settled
 
 SHINGLE = 5
-TREES = 8
+TREES = 16
 ROOT = 3
-TOKENS = 32
+TOKENS = TREES * ROOT
+#: Tokens after which the sets of a node that is still heavy are almost equal.
+DEPTH = 32
 #: Shingles of all members together up to which a node is compared as a whole; a pair always is.
 NODE_WEIGHT = 1 << 18
 
@@ -162,7 +164,7 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links()
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85, weight: int = NODE_WEIGHT, depth: int = TOKENS) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 85, weight: int = NODE_WEIGHT, depth: int = DEPTH) -> DataFrame:
     """Groups of documents that links of at least ``percent`` % similarity connect.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and
