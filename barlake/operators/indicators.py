@@ -50,41 +50,17 @@ def with_bollinger_bands(
 ) -> DataFrame:
     """Add the upper and lower band: ``n``-bar mean close +/- ``k`` population deviations.
 
-    Null until a ticker has ``n`` bars.  The mean and the squared deviations
-    are summed over the frame's closes in a fixed order (two passes over the
-    ``n`` lagged values), which is more accurate than a running update and
-    gives the same bits in any engine.  The steps are separate projections so
-    the mean is computed once per row and every step stays small enough for
-    code generation.  When every close in the frame is equal both bands are
-    exactly that close.
+    Null until a ticker has ``n`` bars.  When every close in the frame is equal both bands are exactly that close.
     """
-    w = bar_window()
-    names = [f"_band_c{j}" for j in range(n)]
-    lagged = df.select(
+    frame = _frame(n)
+    low, high = F.min("close").over(frame), F.max("close").over(frame)
+    mean, spread = F.avg("close").over(frame), F.lit(float(k)) * F.stddev_pop("close").over(frame)
+    full = F.count("close").over(frame) == n
+    return df.select(
         "*",
-        *[(F.col("close") if j == 0 else F.lag("close", j).over(w)).alias(names[j]) for j in range(n)],
+        F.when(full, F.when(low == high, low).otherwise(mean + spread)).alias(upper),
+        F.when(full, F.when(low == high, low).otherwise(mean - spread)).alias(lower),
     )
-    cols = [F.col(c) for c in names]
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    with_mean = lagged.withColumn("_band_mean", total / F.lit(float(n)))
-    mean = F.col("_band_mean")
-    squares = (cols[0] - mean) * (cols[0] - mean)
-    for c in cols[1:]:
-        squares = squares + (c - mean) * (c - mean)
-    with_spread = with_mean.withColumn(
-        "_band_spread", F.lit(float(k)) * F.sqrt(squares / F.lit(float(n)))
-    ).withColumn("_band_flat", F.least(*cols) == F.greatest(*cols))
-    full = cols[-1].isNotNull()
-    flat, spread = F.col("_band_flat"), F.col("_band_spread")
-    banded = with_spread.withColumns(
-        {
-            upper: F.when(full, F.when(flat, F.col("close")).otherwise(mean + spread)),
-            lower: F.when(full, F.when(flat, F.col("close")).otherwise(mean - spread)),
-        }
-    )
-    return banded.drop(*names, "_band_mean", "_band_spread", "_band_flat")
 
 
 def with_gold_columns(bars: DataFrame, sma_period: int = 7) -> DataFrame:
@@ -101,35 +77,27 @@ def _recursive_kernel(ema_period: int, rsi_period: int, want_ema: bool, want_rsi
 
     def kernel(pdf):
         import numpy as np
+        import pandas as pd
 
-        pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
-        close = pdf["close"].to_numpy(dtype="float64")
-        size = len(close)
+        pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
+        close = pdf["close"].astype("float64")
         if want_ema:
-            alpha = 2.0 / (ema_period + 1)
-            ema = np.empty(size, dtype="float64")
-            level = np.nan
-            for i in range(size):
-                c = close[i]
-                # e(i) = (1 - a) e(i-1) + a c(i), written so a flat series stays flat.
-                level = c if i == 0 else level + alpha * (c - level)
-                ema[i] = level
-            pdf["ema_21"] = ema
+            # A value that is no number leaves none after it, as each mean rests on the one before.
+            usable = np.logical_and.accumulate(np.isfinite(close.to_numpy()))
+            pdf["ema_21"] = close.ewm(span=ema_period, adjust=False).mean().where(usable)
         if want_rsi:
             n = rsi_period
-            rsi = np.full(size, np.nan, dtype="float64")
-            if size > n:
+            rsi = np.full(len(close), np.nan)
+            if len(close) > n:
                 change = np.diff(close)
-                gain = np.where(change > 0, change, 0.0)
-                loss = np.where(change < 0, -change, 0.0)
-                g = gain[:n].sum() / n
-                l = loss[:n].sum() / n
-                for i in range(n, size):
-                    if i > n:
-                        g = (g * (n - 1) + gain[i - 1]) / n
-                        l = (l * (n - 1) + loss[i - 1]) / n
-                    total = g + l
-                    rsi[i] = 50.0 if total == 0 else 100.0 * g / total
+
+                def smoothed(moves):
+                    seeded = pd.Series(np.concatenate([[moves[:n].mean()], moves[n:]]))
+                    return seeded.ewm(alpha=1 / n, adjust=False).mean().to_numpy()
+
+                gain = smoothed(np.where(change > 0, change, 0.0))
+                total = gain + smoothed(np.where(change < 0, -change, 0.0))
+                rsi[n:] = np.where(total == 0, 50.0, 100.0 * gain / np.where(total == 0, 1.0, total))
             pdf["rsi_14"] = rsi
         return pdf
 
@@ -167,6 +135,19 @@ def gold_performance(bars: DataFrame) -> DataFrame:
     return with_gold_columns(bars).select(*GOLD_COLUMNS)
 
 
+def rule_inputs(bars: DataFrame, volume_period: int = 21, ema_period: int = 21) -> DataFrame:
+    """What the buy/sell rule reads of every bar, and nothing else: return, volume, mean volume, close and EMA."""
+    windowed = bars.select(
+        "ticker",
+        "trade_date",
+        "close",
+        "volume",
+        daily_return().alias("return_pct"),
+        average_volume(volume_period).alias("avg_volume_21"),
+    )
+    return with_recursive_indicators(windowed, ema_period, rsi=False)
+
+
 def decision_inputs(
     bars: DataFrame,
     volume_period: int = 21,

@@ -88,8 +88,8 @@ def decision_records(latest: DataFrame, decided_at: Column) -> DataFrame:
     )
 
 
-def audit_text_rows(decisions: DataFrame, decided_at_text: str) -> DataFrame:
-    """Decisions in the audit table's stored text form."""
+def audit_text_rows(decisions: DataFrame, decided_at_text: str | Column) -> DataFrame:
+    """Decisions in the audit table's stored text form, with one decision time or a column of them."""
     return decisions.select(
         F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date"),
         "ticker",

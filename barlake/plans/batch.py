@@ -56,6 +56,10 @@ def inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.decision_inputs(bars(spark, tables_dir))
 
 
+def rule_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return indicators.rule_inputs(bars(spark, tables_dir))
+
+
 def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest session: the greatest date of any valid record equals gold's."""
     return market.latest_trade_date(valid(spark, tables_dir))
@@ -238,7 +242,7 @@ def conform_series(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_S
 
 
 def signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.signal_history(inputs(spark, tables_dir))
+    return signals.signal_history(rule_inputs(spark, tables_dir))
 
 
 def signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

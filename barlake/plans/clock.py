@@ -38,5 +38,10 @@ def utc_text(value, pattern: str = "%Y-%m-%d %H:%M:%S") -> str:
     return to_utc_datetime(value).strftime(pattern)
 
 
+def utc_text_of(column: str) -> Column:
+    """Wall-clock text in UTC of a timestamp column, to the second."""
+    return F.expr(f"cast(timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({column})) as string)")
+
+
 def utc_date(value) -> _dt.date:
     return to_utc_datetime(value).date()

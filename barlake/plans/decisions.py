@@ -50,7 +50,7 @@ def adopt_audit(spark: SparkSession, tables_dir: str, audit_path: str) -> None:
 
 def latest_decisions(spark: SparkSession, tables_dir: str, decided_at=DEFAULT_DECIDED_AT) -> DataFrame:
     """Decide on every ticker's newest bar (mean volume and EMA over its whole history)."""
-    return decide_latest(batch.inputs(spark, tables_dir), decided_at)
+    return decide_latest(batch.rule_inputs(spark, tables_dir), decided_at)
 
 
 def record_latest_decisions(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barlake.operators import cleaning, indicators, quality, universe
+from barlake.operators import cleaning, indicators, market, quality, signals, universe
 from barlake.plans import batch
 from barlake.plans.clock import epoch_seconds, instant, utc_date
 from barlake.functions.parsing import parse_date_text, parse_integer_text, parse_number_text
@@ -105,9 +105,10 @@ def read_bronze(spark: SparkSession, store: Store) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Load bronze from the landed records into a fresh store; returns the table."""
+    """Load bronze from the landed records; returns the table. The rows per ticker are kept beside it as ``bronze_counts``."""
     store = fresh_store(spark, "bronze", root)
-    write_bronze(batch.landed_records(spark, tables_dir), store)
+    counts = write_bronze(batch.landed_records(spark, tables_dir), store)
+    tables.replace_table(counts, store.path("bronze_counts"), store.fmt)
     return read_bronze(spark, store)
 
 
@@ -183,6 +184,24 @@ def read_inputs(spark: SparkSession, store: Store) -> DataFrame:
     return store.read(spark, "inputs", DECISION_INPUT_COLUMNS)
 
 
+# -- market reads from the stored layers -------------------------------------------
+
+def stored_market_status(spark: SparkSession, store: Store) -> DataFrame:
+    """All gold rows on the latest session, as ``batch.market_status`` gives them, without parsing the landed text again."""
+    return market.market_status(store.read(spark, "gold", GOLD_COLUMNS))
+
+
+def stored_ticker_history(spark: SparkSession, store: Store, symbol: str) -> DataFrame:
+    """One ticker's numbered gold rows; only its own folder is read."""
+    own = store.read(spark, "gold", [*GOLD_COLUMNS, PART]).where(F.col(PART) == normalize_symbol_text(symbol))
+    return market.with_sequence(own.select(*GOLD_COLUMNS))
+
+
+def stored_market_board(spark: SparkSession, store: Store) -> DataFrame:
+    """Price and signal of every ticker on the latest session, from the stored decision inputs."""
+    return market.market_board(market.on_latest_date(signals.signal_history(read_inputs(spark, store))))
+
+
 # -- single layers ---------------------------------------------------------------
 
 def _stored_model(spark: SparkSession, rows: DataFrame, layer: str, columns: list[str], label: str, root: str | None) -> DataFrame:
@@ -204,6 +223,11 @@ def store_gold(spark: SparkSession, tables_dir: str, root: str | None = None) ->
     return _stored_model(spark, batch.gold_performance(spark, tables_dir), "gold", GOLD_COLUMNS, "gold", root)
 
 
+def preview_gold(spark: SparkSession, tables_dir: str, n: int = 5, root: str | None = None) -> DataFrame:
+    """A few rows of the stored gold table, to see that it can be read."""
+    return tables.preview_table(store_gold(spark, tables_dir, root), n)
+
+
 def store_inputs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The decision-input table that the rule reads."""
     return _stored_model(spark, batch.decision_inputs(spark, tables_dir), "inputs", DECISION_INPUT_COLUMNS, "inputs", root)

@@ -118,7 +118,7 @@ def audit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     located = decision_versions(decided, snapshots)
     numbered = version_numbers(located.where(F.col("version").isNotNull()))
     histories = versioned_histories(batch.typed(spark, tables_dir), numbered)
-    replayed = signals.signal_history(indicators.decision_inputs(histories)).select(
+    replayed = signals.signal_history(indicators.rule_inputs(histories)).select(
         F.col("ticker").alias("series"), "trade_date", F.col("signal").alias("replayed_signal")
     )
     keyed = located.join(numbered, ["ticker", "version"], "left").withColumn(

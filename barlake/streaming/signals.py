@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
@@ -28,9 +29,12 @@ from pyspark.sql.types import (
 
 from barlake.functions.parsing import parse_date_text, parse_number_text
 from barlake.functions.paths import ticker_from_path
+from barlake.operators.signals import audit_text_rows
 from barlake.plans import batch
+from barlake.plans.clock import utc_text_of
+from barlake.schemas import AUDIT_TEXT_SCHEMA
 from barlake.sources import tables
-from barlake.streaming.feed import read_record_stream, replay
+from barlake.streaming.feed import read_record_stream, replay, run_available
 
 OUTPUT_SCHEMA = StructType(
     [
@@ -143,33 +147,54 @@ def valid_arrivals(records: DataFrame) -> DataFrame:
     return typed.where(F.col("trade_date").isNotNull() & F.col("close").isNotNull())
 
 
-def start_signals(spark: SparkSession, landing_dir: str, audit_path: str, checkpoint: str):
+def start_signals(spark: SparkSession, landing_dir: str, decisions_path: str, checkpoint: str) -> DataStreamWriter:
     decisions = decision_stream(valid_arrivals(read_record_stream(spark, landing_dir)))
     return (
         decisions.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .option("path", audit_path)
+        .option("path", decisions_path)
     )
 
 
 def replay_signals(spark: SparkSession, tables_dir: str, waves: int, root: str | None) -> str:
     """Replay the landed records through the streaming decisions; returns the folder of their output."""
     root = root or tables.new_work_dir(spark, "stream-signals")
-    landing, audit, checkpoint = f"{root}/landing", f"{root}/decisions", f"{root}/_checkpoints/signals"
+    landing, decisions, checkpoint = f"{root}/landing", f"{root}/decisions", f"{root}/_checkpoints/signals"
     replay(
         spark,
         batch.landed_records(spark, tables_dir),
         landing,
-        lambda: start_signals(spark, landing, audit, checkpoint),
+        lambda: start_signals(spark, landing, decisions, checkpoint),
         waves,
     )
-    return audit
+    return decisions
+
+
+def start_audit(spark: SparkSession, decisions_path: str, audit_path: str, checkpoint: str) -> DataStreamWriter:
+    """Append the stream's decisions to the audit table that the daily decisions are kept in.
+
+    A decision's time is the arrival of its bar, so a batch that runs again after a failure finds what it had appended.
+    """
+
+    def record(decided: DataFrame, batch_id: int) -> None:
+        accepted = decided.where(F.col("status") == "accepted").withColumnRenamed("close", "execution_price")
+        rows = audit_text_rows(accepted, utc_text_of("landed_at"))
+        if tables.path_exists(spark, audit_path):
+            held = tables.read_stored(spark, audit_path, schema=AUDIT_TEXT_SCHEMA)
+            rows = rows.join(held, ["ticker", "trade_date", "decided_at"], "left_anti").select(*AUDIT_TEXT_SCHEMA.names)
+        tables.append_table(rows, audit_path)
+
+    stream = spark.readStream.schema(OUTPUT_SCHEMA).parquet(decisions_path)
+    return stream.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
 
 
 def stream_signals(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
-    """The decisions that the stream takes on the landed records, one for each accepted bar."""
-    out = tables.read_stored(spark, replay_signals(spark, tables_dir, waves, root), schema=OUTPUT_SCHEMA)
+    """The decisions that the stream takes on the landed records, one for each accepted bar; the audit gets them too."""
+    root = root or tables.new_work_dir(spark, "stream-signals")
+    decisions = replay_signals(spark, tables_dir, waves, root)
+    run_available(start_audit(spark, decisions, f"{root}/audit", f"{root}/_checkpoints/audit"))
+    out = tables.read_stored(spark, decisions, schema=OUTPUT_SCHEMA)
     return out.where(F.col("status") == "accepted").select(
         "ticker", "trade_date", "close", "signal", "source_file"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barlake.plans import batch, decisions, layers
 from barlake.streaming import ingest, signals, status, upsert
+from barlake.streaming.feed import run_available
 from tests.conftest import data_dir, normalize_rows, spark_rows_utc
 
 
@@ -129,3 +130,30 @@ def test_stream_restart_without_new_files_adds_nothing(spark, small, tmp_path):
         ingest.start_ingest(spark, f"{root}/landing", f"{root}/bronze", f"{root}/_checkpoints/ingest")
     )
     assert tables.read_stored(spark, f"{root}/bronze").count() == count
+
+
+def test_market_reads_from_the_store_equal_those_from_landed_records(spark, small, tmp_path):
+    store = layers.Store(str(tmp_path))
+    layers.store_gold(spark, small, store.root)
+    layers.store_inputs(spark, small, store.root)
+    same(spark, layers.stored_market_status(spark, store), batch.market_status(spark, small))
+    same(spark, layers.stored_market_board(spark, store), batch.market_board(spark, small))
+    history = layers.stored_ticker_history(spark, store, " qbrx11.sa")
+    same(spark, history, batch.ticker_history(spark, small, " qbrx11.sa"))
+    assert "PartitionFilters: [isnotnull(part_ticker" in history._jdf.queryExecution().toString()
+
+
+def test_streamed_decisions_reach_the_audit_once(spark, small, tmp_path):
+    audit = f"{tmp_path}/audit"
+    decisions.adopt_audit(spark, small, audit)
+    before = decisions.read_audit(spark, audit).count()
+    decided = signals.stream_signals(spark, small, 2, str(tmp_path)).count()
+    assert decided and decisions.read_audit(spark, audit).count() == before + decided
+    # A new checkpoint delivers every decision again, as after a failure.
+    run_available(signals.start_audit(spark, f"{tmp_path}/decisions", audit, f"{tmp_path}/_checkpoints/again"))
+    assert decisions.read_audit(spark, audit).count() == before + decided
+
+
+def test_load_bronze_keeps_its_counts(spark, small, tmp_path):
+    layers.load_bronze(spark, small, str(tmp_path))
+    same(spark, spark.read.parquet(f"{tmp_path}/bronze_counts"), batch.count_by_ticker(spark, small))

@@ -44,3 +44,8 @@ def test_symbol_read_pushes_a_path_filter_to_the_scan(spark):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "StringContains(source_file,stock_prices/QBRX11/)" in formatted
+
+
+def test_signals_compute_only_what_the_rule_reads(spark):
+    plan = _plan(batch.signal_history(spark, data_dir("sf0.01")))
+    assert "band_" not in plan and "rsi_14" not in plan and "stddev" not in plan
