@@ -37,7 +37,12 @@ def start_status(spark: SparkSession, landing_dir: str, view_path: str, checkpoi
     valid = cleaning.valid_records(bronze_from_records(read_record_stream(spark, landing_dir)))
 
     def publish(state_df: DataFrame, batch_id: int) -> None:
-        tables.replace_table(served_rows(state_df), view_path)
+        # The newest date and the rows both read the batch; kept, its state is evaluated once.
+        kept = state_df.persist()
+        try:
+            tables.replace_table(served_rows(kept), view_path)
+        finally:
+            kept.unpersist()
 
     return (
         latest_per_ticker(valid)
