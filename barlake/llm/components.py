@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.shared import settled
+from barlake.llm.shared import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nothing moves. Components shrink to stars in a number of rounds that grows with the logarithm of their size; no
     round gathers a node's neighbours in one place.
     """
-    edges = settled(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
@@ -27,5 +27,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = settled(moved.union(least).distinct())
+        edges = stored(moved.union(least).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 25
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """The rows computed once and kept in the cluster's checkpoint folder, so that a lost executor costs no recomputation."""
-    spark = rows.sparkSession
+def _checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the cluster's checkpoint folder, so that a lost executor costs no recomputation."""
+    _checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``settled``, but as Parquet, so that plans start from the real size.
+
+    A checkpoint hands on the size estimated for its plan. In loops of joins the estimates multiply until planning takes longer than the work.
+    """
+    path = f"{_checkpoint_dir(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def bit_filters(rows: DataFrame, group: str, value: str, bits: int = FILTER_BITS) -> dict[int, np.ndarray]:
     """For each ``group`` a table of ``2 ** bits`` bits that marks the long values of the group's rows.
 

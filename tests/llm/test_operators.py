@@ -123,6 +123,20 @@ def test_heavy_groups_of_almost_equal_texts_are_dealt_out(spark):
     assert {r.doc_id: r.component_id for r in rows} == {0: 0} | {i: 1 for i in range(1, 81)}
 
 
+def test_near_copies_are_found_inside_a_crowd_of_similar_texts(spark):
+    made, texts = random.Random(8), []
+    template = prose(70, 400).split()
+    for i in range(150):  # texts of one template, 0.7 alike, each with one near copy at 0.85
+        words = [*template, *(f"own{i}x{k}" for k in range(82))]
+        texts.append(" ".join(words))
+        texts.append(" ".join([*words[:-38], *(f"new{i}x{k}" for k in range(38))]))
+    order = made.sample(range(300), 300)
+    docs = documents(spark, [texts[k] for k in order])
+    rows = near_duplicates.near_duplicate_groups(docs, weight=6000).collect()
+    place = {k: i for i, k in enumerate(order)}
+    assert {r.doc_id: r.component_id for r in rows} == {place[k]: min(place[k], place[k ^ 1]) for k in range(300)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
