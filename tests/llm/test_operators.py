@@ -232,6 +232,25 @@ def test_licenses_are_stated_or_inherited(spark):
     }
 
 
+def test_standard_licence_files_headers_and_tags_are_known(spark):
+    header = licenses.TEXTS["GPL-3.0"][0].replace(" it ", "\n * it ").replace("Foundation, ", "Foundation,\n * ")
+    bsd = licenses.TEXTS["BSD-3-Clause"][0].replace(": 1.", ":\n\n1.").replace(" 2. ", "\n\n2. ").replace(" 3. ", "\n\n3. ").replace(" THIS ", "\n\nTHIS ")
+    files = [
+        ("a.c", f"/*\n * Copyright (C) 2020 Some One\n *\n * {header}\n */\nint x;"), ("b.py", "# SPDX-License-Identifier: MIT\nx = 1"),
+        ("c.py", "# SPDX-License-Identifier: GPL-2.0-or-later\nx = 1"), ("d/LICENSE", f"Copyright (c) 2020, Some One\n\n{bsd}"), ("d/x.py", "x = 1"),
+        ("e/COPYING", "          GNU AFFERO GENERAL PUBLIC LICENSE\n             Version 3, 19 November 2007\n\n Everyone may copy this."), ("f.py", "# SPDX-License-Identifier: Unheard-1.0"),
+    ]
+    expected = {"a.c": "GPL-3.0", "b.py": "MIT", "c.py": "GPL-2.0", "d/LICENSE": "BSD-3-Clause", "d/x.py": "BSD-3-Clause", "e/COPYING": "AGPL-3.0", "f.py": None}
+    common = "/usr/share/common-licenses"
+    for file, name in {"GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0"}.items():
+        if os.path.exists(f"{common}/{file}"):
+            with open(f"{common}/{file}", encoding="utf-8") as text:
+                files.append((f"{file}/LICENSE", text.read()))
+            expected[f"{file}/LICENSE"] = name
+    rows = licenses.license_scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == expected
+
+
 def test_empty_and_odd_tables(spark):
     from barlake.llm import queries
 
