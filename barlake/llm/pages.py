@@ -5,7 +5,8 @@ repeat few paths with much text and punctuation, while menus and notices have pa
 short, linked texts. So text length and punctuation are summed up per path, spread to
 neighbouring blocks, and fused to one ratio; paths below a share of the page's best
 one are dropped. The element that holds the best path's blocks brings along its headings
-and short lines. Elements that name themselves as something else than content never count.
+and short lines, linked or not. Elements that name themselves as something else than content do
+not count, unless they hold the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -46,21 +47,31 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     linked: int
+    elements: tuple[int, ...]  # a number for each element of the path
 
 
 def _names_other(tag: str, attributes: str) -> bool:
     if not attributes.strip() or tag in HOLDERS or tag in ("html", "body"):
         return False
     for name, *values in _NAMES.findall(attributes):
-        if name.lower() == "hidden" or NOT_CONTENT.intersection(re.split(r"[^a-z]+", "".join(values).lower())):
+        if name.lower() != "hidden" and NOT_CONTENT.intersection(re.split(r"[^a-z]+", "".join(values).lower())):
             return True
     return False
 
 
+def _hidden(attributes: str) -> bool:
+    return "hidden" in attributes.lower() and any(name.lower() == "hidden" for name, *_ in _NAMES.findall(attributes))
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, without those inside elements that are no content."""
     blocks: list[Block] = []
     path: list[str] = []
+    elements: list[int] = []
+    named: dict[int, bool] = {}  # elements named as no content, and whether they stand inside an article
+    holding: set[int] = set()  # elements around the main element or the first article
+    opened = 0
+    article = False
     hidden_at: int | None = None  # depth of the outermost element that is no content
     parts: list[str] = []
     linked = links = at = 0
@@ -69,14 +80,14 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(tuple(path), text, linked))
+            blocks.append(Block(tuple(path), text, linked, tuple(elements)))
         parts.clear()
         linked = 0
 
     def leave(depth: int) -> None:
         nonlocal hidden_at
         close()
-        del path[depth:]
+        del path[depth:], elements[depth:]
         if hidden_at is not None and depth <= hidden_at:
             hidden_at = None
 
@@ -120,11 +131,26 @@ def page_blocks(html: str) -> list[Block]:
             close()
         if tag in VOID:
             continue
-        if hidden_at is None and (tag in ASIDE or tag == "header" and not HOLDERS.intersection(path) or _names_other(tag, attributes)):
+        if hidden_at is None and (tag in ASIDE or tag == "header" and not HOLDERS.intersection(path) or tag not in (*HOLDERS, "html", "body") and _hidden(attributes)):
             hidden_at = len(path)
+        opened += 1
+        if hidden_at is None:
+            inside = bool(HOLDERS.intersection(path))
+            if tag == "main" or tag == "article" and not article:
+                holding.update(elements)
+                article = True
+            if not (tag == "header" and inside) and _names_other(tag, attributes):
+                named[opened] = inside
         path.append(tag)
+        elements.append(opened)
     close()
-    return blocks
+    held: dict[int, int] = defaultdict(int)
+    for b in blocks:
+        for element in named.keys() & set(b.elements):
+            held[element] += len(b.text)
+    half = sum(len(b.text) for b in blocks) / 2
+    other = {e for e, inside in named.items() if e not in holding and not (held[e] > half and (inside or not article))}
+    return [b for b in blocks if other.isdisjoint(b.elements)]
 
 
 def content_blocks(blocks: list[Block]) -> list[Block]:
@@ -153,7 +179,12 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     best = max(fused, key=lambda path: (fused[path] * sums[path][0], path))
     holder = next((k for k, tag in enumerate(best) if tag in HOLDERS), max(len(best) - 2, 0))
     inside = best[: holder + 1]
-    return [b for b in blocks if 2 * b.linked <= len(b.text) and (b.path[: len(inside)] == inside or fused[b.path] >= SHARE * fused[best])]
+    # The page's body also holds its menus, so there links are no content.
+    chosen = {b.elements[: len(inside)] for b in blocks if b.path == best} if inside and inside[-1] not in ("html", "body") else set()
+    return [
+        b for b in blocks
+        if b.elements[: len(inside)] in chosen or 2 * b.linked <= len(b.text) and (b.path[: len(inside)] == inside or fused[b.path] >= SHARE * fused[best])
+    ]
 
 
 def main_text(html: str) -> str:

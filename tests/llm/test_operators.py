@@ -184,6 +184,14 @@ def test_page_text_leaves_everything_else_out(spark):
     assert {r.page_id: r.text for r in pages.extract_pages(rows).collect()} == {1: expected, 2: "", 3: "", None: "plain words", 5: "open"}
 
 
+def test_page_text_keeps_named_holders_and_linked_blocks_of_the_article():
+    body = "<p>First, long paragraph of text, here. It goes on, and on.</p><h2><a href=x>Linked heading</a></h2><ul><li><a href=y>A reference</a></ul>"
+    rest = "First, long paragraph of text, here. It goes on, and on.\nLinked heading\nA reference"
+    menu = "<div class=menu><a href=a>Home</a></div>"
+    assert pages.main_text(f'<body>{menu}<div class="content right-sidebar"><article><header class="entry-header"><h1>Title</h1></header>{body}</article></div></body>') == f"Title\n{rest}"
+    assert pages.main_text(f'<body>{menu}<div class="content right-sidebar">{body}</div><div><a href=b>Next</a></div></body>') == rest
+
+
 def test_arc_versions_become_warc_and_read_back(spark, tmp_path):
     def record(url, payload, more=""):
         block = b"HTTP/1.0 200 OK\r\nA: b\r\n\r\n" + payload
