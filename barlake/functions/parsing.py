@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # 'T' and any further text (a time, an offset).
 _DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]|\z)"
 
+# A date written day first and nothing else.
+_DAY_FIRST = r"^([0-9]{2}/[0-9]{2}/[0-9]{4})\z"
+
 # Plain decimal number text: optional sign, digits, optional point and
 # fraction, optional exponent.  No spaces, no NaN or Infinity words.
 _NUMBER = r"^[+-]?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?$"
@@ -32,6 +35,11 @@ def parse_date_text(c) -> Column:
     return F.try_to_date(head, "yyyy-MM-dd")
 
 
+def parse_day_first_text(c) -> Column:
+    """Session date from text that is exactly a real dd/MM/yyyy; null for anything else."""
+    return F.try_to_date(F.regexp_extract(_col(c), _DAY_FIRST, 1), "dd/MM/yyyy")
+
+
 def parse_number_text(c) -> Column:
     """Double from plain decimal text; anything else (a symbol, '', NaN) gives null."""
     text = _col(c)

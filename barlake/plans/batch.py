@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import cleaning, indicators, market, quality, signals, universe
+from barlake.operators import backtest, cleaning, indicators, market, quality, sessions, signals, universe
 from barlake.functions.paths import LANDING_FOLDER
 from barlake.functions.symbols import normalize_symbol_text
 from barlake.plans.clock import instant
@@ -170,6 +170,12 @@ def decision_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs(spark, tables_dir)
 
 
+def missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that a ticker lacks within its history; the return of the next bar spans them."""
+    held = valid(spark, tables_dir).select("ticker", "trade_date").distinct()
+    return sessions.missing_sessions(held, sessions.session_calendar(valid(spark, tables_dir)))
+
+
 # -- market reads ----------------------------------------------------------------
 
 def latest_trade_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +255,16 @@ def signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.signal_summary(signal_history(spark, tables_dir))
 
 
+def rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positions that the rule would have opened and closed on each ticker's history."""
+    return backtest.rule_trades(signal_history(spark, tables_dir))
+
+
+def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker how many of the rule's positions gained and what all of them together return."""
+    return backtest.trade_summary(rule_backtest(spark, tables_dir))
+
+
 def market_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = signal_history(spark, tables_dir)
     on_latest = market.on_latest_date(history, latest_date(spark, tables_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barlake.operators import cleaning, indicators, market, quality, signals, universe
+from barlake.operators import cleaning, indicators, market, quality, requests, signals, universe
 from barlake.plans import batch
 from barlake.plans.clock import epoch_seconds, instant, utc_date
 from barlake.functions.parsing import parse_date_text, parse_integer_text, parse_number_text
@@ -37,6 +37,8 @@ from barlake.schemas import (
     GOLD_SCHEMA,
     LINEAGE_BAR_COLUMNS,
     LINEAGE_BAR_SCHEMA,
+    QUARANTINE_SCHEMA,
+    VERSION_SCHEMA,
 )
 from barlake.sources import tables
 from barlake.sources.landing import bronze_from_records, read_csv_snapshots, snapshot_glob
@@ -53,9 +55,15 @@ LAYER_SCHEMAS = {
     "silver": LINEAGE_BAR_SCHEMA,
     "gold": GOLD_SCHEMA,
     "inputs": DECISION_INPUT_SCHEMA,
+    "versions": VERSION_SCHEMA,
 }
 
 
+def stored_schema(layer: str) -> StructType:
+    """Columns of a layer's files and folders."""
+    return StructType([*LAYER_SCHEMAS[layer].fields, StructField(PART, StringType())])
+
+
 @dataclass(frozen=True)
 class Store:
     """Folder layout of one layered store."""
@@ -72,20 +80,20 @@ class Store:
 
     def read(self, spark: SparkSession, layer: str, columns: list[str]) -> DataFrame:
         """A layer's rows.  Filters on ``PART``, the folder of a ticker, prune folders; select it with the columns."""
-        schema = StructType([*LAYER_SCHEMAS[layer].fields, StructField(PART, StringType())])
-        return tables.read_stored(spark, self.path(layer), self.fmt, schema).select(*columns)
+        return tables.read_stored(spark, self.path(layer), self.fmt, stored_schema(layer)).select(*columns)
 
 
 def fresh_store(spark: SparkSession, label: str, root: str | None = None) -> Store:
     return Store(root or tables.new_work_dir(spark, label))
 
 
-def _partitioned(df: DataFrame) -> DataFrame:
+def with_folder(df: DataFrame) -> DataFrame:
+    """Rows with the column that deals them out to ticker folders."""
     return df.withColumn(PART, F.col("ticker"))
 
 
 def write_layer(df: DataFrame, store: Store, layer: str, sort_by: list[str]) -> None:
-    tables.replace_table(_partitioned(df), store.path(layer), store.fmt, [PART], sort_by)
+    tables.replace_table(with_folder(df), store.path(layer), store.fmt, [PART], sort_by)
 
 
 # -- bronze ----------------------------------------------------------------------
@@ -151,15 +159,11 @@ def register_ticker_table(
 
 # -- silver, quarantine, gold, inputs ----------------------------------------------
 
-def build_models(
-    spark: SparkSession, store: Store, dedup: str = "latest", with_inputs: bool = False
-) -> DataFrame:
-    """Rebuild silver, quarantine and gold (and the decision inputs) from stored bronze.
+def build_silver(spark: SparkSession, store: Store, dedup: str = "latest") -> None:
+    """Rebuild silver and the quarantine beside it from stored bronze.
 
     ``dedup='latest'`` keeps one bar per ticker and session (newest download);
-    ``'exact'`` drops only rows equal in all seven columns.  The decision-input
-    table that the rule reads is written when ``with_inputs`` is set.  Returns
-    gold.
+    ``'exact'`` drops only rows equal in all seven columns.
     """
     bronze = read_bronze(spark, store)
     if dedup == "latest":
@@ -173,6 +177,16 @@ def build_models(
     tables.replace_table(
         cleaning.rejected_rows(bronze), store.path("quarantine"), store.fmt, None, ["ticker", "source_file", "line_no"]
     )
+
+
+def build_models(
+    spark: SparkSession, store: Store, dedup: str = "latest", with_inputs: bool = False
+) -> DataFrame:
+    """Rebuild silver, quarantine and gold from stored bronze; returns gold.
+
+    The decision-input table that the rule reads is written when ``with_inputs`` is set.
+    """
+    build_silver(spark, store, dedup)
     bars = store.read(spark, "silver", BAR_COLUMNS)
     write_layer(indicators.gold_performance(bars), store, "gold", ["ticker", "trade_date"])
     if with_inputs:
@@ -237,8 +251,8 @@ def silver_quarantine_table(spark: SparkSession, tables_dir: str, root: str | No
     """The quarantine table as the layer build stores it beside silver, to check the write path."""
     store = fresh_store(spark, "quarantine", root)
     write_bronze(batch.landed_records(spark, tables_dir), store)
-    build_models(spark, store)
-    return tables.read_stored(spark, store.path("quarantine"), store.fmt, batch.rejected_rows(spark, tables_dir).schema)
+    build_silver(spark, store)
+    return tables.read_stored(spark, store.path("quarantine"), store.fmt, QUARANTINE_SCHEMA)
 
 
 def store_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -246,7 +260,14 @@ def store_quarantine(spark: SparkSession, tables_dir: str, root: str | None = No
     store = fresh_store(spark, "quarantine", root)
     rows = batch.rejected_rows(spark, tables_dir)
     tables.replace_table(rows, store.path("quarantine"), store.fmt, None, ["ticker", "source_file", "line_no"])
-    return tables.read_stored(spark, store.path("quarantine"), store.fmt, rows.schema)
+    return tables.read_stored(spark, store.path("quarantine"), store.fmt, QUARANTINE_SCHEMA)
+
+
+def answer_read_requests(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What every logged history or market-status request gets from the stored gold table."""
+    store = fresh_store(spark, "reads", root)
+    gold = store_gold(spark, tables_dir, store.root)
+    return requests.answer_read_requests(tables.read_landed(spark, tables_dir, "ticker_requests"), gold)
 
 
 # -- downloads -------------------------------------------------------------------
@@ -342,22 +363,27 @@ def rewrite_tickers(df: DataFrame, store: Store, layer: str, sort_by: list[str])
     """Replace the ticker folders present in ``df``; other tickers' files stay untouched."""
     spark = df.sparkSession
     staged = f"{store.root}/_staging/{layer}-tickers-{uuid.uuid4().hex[:12]}"
-    out = _partitioned(df).hint("rebalance", PART).sortWithinPartitions(*sort_by)
+    out = with_folder(df).hint("rebalance", PART).sortWithinPartitions(*sort_by)
     out.write.format(store.fmt).partitionBy(PART).save(staged)
     _replace_ticker_folders(spark, store, layer, staged)
 
 
+def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Rows of a layer, read with ``PART``, that belong to some of ``tickers``; only the folders of those are read."""
+    touched = tickers.select("ticker", F.col("ticker").alias(PART)).distinct()
+    # The folder of '' reads back as null, so its few rows are matched by the ticker itself.
+    named = rows.where(F.col(PART).isNotNull()).join(touched, PART, "left_semi")
+    unnamed = rows.where(F.col(PART).isNull()).join(touched, "ticker", "left_semi")
+    return named.select(*rows.columns).unionByName(unnamed.select(*rows.columns))
+
+
 def merge_bars(current: DataFrame, incoming_valid: DataFrame) -> DataFrame:
     """Upsert: per key the higher-ranked of the stored bar and the incoming records.
 
     Only tickers with incoming records are returned, each with its full merged
     history.  Merging the same records again gives the same rows.
     """
-    touched = incoming_valid.select("ticker", F.col("ticker").alias(PART)).distinct()
-    # The folder of '' reads back as null, so its few rows are matched by the ticker itself.
-    named = current.where(F.col(PART).isNotNull()).join(touched, PART, "left_semi")
-    unnamed = current.where(F.col(PART).isNull()).join(touched, "ticker", "left_semi")
-    stored = named.select(*LINEAGE_BAR_COLUMNS).unionByName(unnamed.select(*LINEAGE_BAR_COLUMNS))
+    stored = of_tickers(current, incoming_valid).select(*LINEAGE_BAR_COLUMNS)
     incoming = incoming_valid.select(*LINEAGE_BAR_COLUMNS)
     return cleaning.latest_snapshot_wins(stored.unionByName(incoming)).select(*LINEAGE_BAR_COLUMNS)
 

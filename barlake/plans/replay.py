@@ -6,9 +6,8 @@ not after ``t``.  Decisions sharing a version share their bars, so indicators
 are computed once per (ticker, version) that some decision needs.
 
 To build those histories without pairing every record with every version,
-each (ticker, session, download) record is turned into a validity interval:
-it is the session's bar from its download minute until the next download of
-that session.  Versions are numbered per ticker, each interval is mapped to
+each bar's versions are taken with the span of time in which they were current;
+downloads that repeat a bar add none.  Versions are numbered per ticker, each interval is mapped to
 the run of version numbers it covers, and only those are expanded.  The
 output therefore holds exactly the rows of the needed histories; every step
 is a shuffle by ticker or an equi-join on small lookup tables.
@@ -19,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.operators import cleaning, indicators, signals
+from barlake.operators import indicators, signals
+from barlake.operators.versions import bar_versions
 from barlake.plans import batch
 from barlake.schemas import MEASURES
 
@@ -81,32 +81,24 @@ def versioned_histories(typed: DataFrame, numbered: DataFrame) -> DataFrame:
     ``typed`` holds typed records; validity is decided in the aggregate so each
     record is parsed once.
     """
-    known = typed.where(F.col("snapshot_at").isNotNull())
-    valid = F.col("trade_date").isNotNull() & F.col("close").isNotNull()
-    best = F.max(F.when(valid, F.struct(*cleaning.RANK_FIELDS[1:]))).alias("best")
-    per_download = (
-        known.groupBy("ticker", "trade_date", "snapshot_at").agg(best).where(F.col("best").isNotNull())
-    )
-    nxt = Window.partitionBy("ticker", "trade_date").orderBy("snapshot_at")
-    intervals = per_download.withColumn("valid_to", F.lead("snapshot_at").over(nxt))
-    snapshots = known.select("ticker", "snapshot_at").distinct()
+    snapshots = typed.where(F.col("snapshot_at").isNotNull()).select("ticker", "snapshot_at").distinct()
     starts = first_version_from(snapshots, numbered)
     last_k = numbered.groupBy("ticker").agg(F.max("k").alias("k_max"))
-    ends = starts.select("ticker", F.col("snapshot_at").alias("valid_to"), F.col("k_from").alias("k_to"))
     spans = (
-        intervals.join(starts, ["ticker", "snapshot_at"], "inner")
-        .join(ends, ["ticker", "valid_to"], "left")
+        bar_versions(typed)
+        .join(starts.withColumnRenamed("snapshot_at", "known_from"), ["ticker", "known_from"], "inner")
+        .join(starts.select("ticker", F.col("snapshot_at").alias("known_to"), F.col("k_from").alias("k_to")), ["ticker", "known_to"], "left")
         .join(last_k, "ticker", "inner")
         .withColumn("k_end", F.coalesce(F.col("k_to"), F.col("k_max") + 1) - 1)
         .where(F.col("k_from").isNotNull() & (F.col("k_from") <= F.col("k_end")))
     )
     expanded = spans.select(
-        "ticker", "trade_date", "best", F.explode(F.sequence("k_from", "k_end")).alias("k")
+        "ticker", "trade_date", *MEASURES, F.explode(F.sequence("k_from", "k_end")).alias("k")
     )
     return expanded.select(
         F.concat_ws(_SEP, "ticker", F.col("k").cast("string")).alias("ticker"),
         "trade_date",
-        *[F.col("best." + c).alias(c) for c in MEASURES],
+        *MEASURES,
     )
 
 

@@ -80,6 +80,23 @@ LINEAGE_BAR_SCHEMA = StructType(
     + [StructField("snapshot_at", TimestampType()), StructField("source_file", StringType())]
 )
 
+# A landed record that silver rejects, with the reason.
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("ticker", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+# A version of a bar with the span of time in which it was current.
+VERSION_COLUMNS = BAR_COLUMNS + ["known_from", "known_to"]
+VERSION_SCHEMA = StructType(
+    BAR_SCHEMA.fields
+    + [StructField("known_from", TimestampType()), StructField("known_to", TimestampType())]
+)
+
 GOLD_COLUMNS = BAR_COLUMNS + ["return_pct", "sma_7"]
 GOLD_SCHEMA = StructType(
     BAR_SCHEMA.fields

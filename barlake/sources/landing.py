@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.paths import LANDING_FOLDER, snapshot_from_path, ticker_from_path
 from barlake.schemas import BRONZE_COLUMNS, CSV_HEADER, CSV_TEXT_SCHEMA, RECORD_SCHEMA
+from barlake.sources.tables import ANY_AGE
 
 
 def conform_records(records: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def read_csv_snapshots(spark: SparkSession, paths, infer: bool = False) -> DataF
 
 def stream_csv_snapshots(spark: SparkSession, landing_root: str) -> DataFrame:
     """Lines of snapshot files as they land under ``landing_root``; number each batch with :func:`number_records`."""
-    reader = spark.readStream.format("csv").option("header", True).option("enforceSchema", False)
+    reader = spark.readStream.format("csv").options(**ANY_AGE).option("header", True).option("enforceSchema", False)
     return _snapshot_lines(reader.schema(CSV_TEXT_SCHEMA).load(snapshot_glob(landing_root)))
 
 

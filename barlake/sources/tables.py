@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "parquet"
 
+#: Options of every stream over landed files. By default a stream leaves out files a week older than the newest one it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed input table ``<tables_dir>/<name>.parquet``."""
@@ -74,8 +77,8 @@ def replace_table(
 
     The new version is written to a staging folder first, so the input is fully
     resolved before the old table is touched.  Then the old folder is moved to
-    ``<parent>/_replaced/`` and the new one takes its place.  Never pass a ``df``
-    that reads ``path`` itself.  Returns the folder the old version was moved to,
+    ``<parent>/_replaced/`` and the new one takes its place.  A ``df`` that reads
+    ``path`` itself is written in full before the swap, but cannot be read after it.  Returns the folder the old version was moved to,
     or '' when there was none; purging old versions is left to the operator.
     """
     spark = df.sparkSession
@@ -101,9 +104,22 @@ def replace_table(
     return old
 
 
-def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+def finish_replace(spark: SparkSession, path: str) -> None:
+    """Put the newest complete version in place when a failure between the two renames of :func:`replace_table` left none."""
+    if path_exists(spark, path):
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    fs, pattern = _hadoop_fs(spark, f"{parent}/_staging/{name}-*/_SUCCESS")
+    done = sorted(fs.globStatus(pattern) or [], key=lambda status: status.getModificationTime())
+    if done:
+        rename_path(spark, done[-1].getPath().getParent().toString(), path)
+
+
+def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
     """Append rows to a table; earlier files are never rewritten."""
-    df.write.format(fmt).mode("append").save(path)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.format(fmt).mode("append").partitionBy(*partition_by or []).save(path)
 
 
 def register_external_table(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.schemas import RECORD_SCHEMA
+from barlake.sources import tables
 
 
 def wave_bounds(records: DataFrame, waves: int) -> list[float]:
@@ -43,7 +44,7 @@ def land_record_files(records: DataFrame, landing_dir: str, lower: float | None,
 
 def read_record_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Landed record files as a stream, with the declared record schema."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).options(**tables.ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.option("recursiveFileLookup", True).parquet(landing_dir)

@@ -2,8 +2,10 @@
 
 A record is its file and its number in it.  Every micro-batch adds only records
 that bronze does not hold yet, so a second delivery of a file, whenever it comes,
-adds nothing, and an old file that arrives late is loaded like any other.  A batch
-that is run again after a failure adds what the first attempt did not.
+adds nothing, and a file of any age is loaded when it arrives.  A batch
+that is run again after a failure adds what the first attempt did not.  Bronze is the
+table that the batch layers read, with a folder for each ticker, and a batch is compared
+only with the folders of its own tickers.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from barlake.plans import batch
-from barlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from barlake.functions.parsing import parse_number_text
+from barlake.plans import batch, layers
+from barlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, MEASURES
 from barlake.sources import tables
 from barlake.sources.landing import bronze_from_records, number_records, stream_csv_snapshots
-from barlake.streaming.feed import read_record_stream, replay
+from barlake.streaming.feed import read_record_stream, replay, run_available
 
 RECORD_KEY = ["source_file", "line_no"]
 
@@ -27,9 +30,10 @@ def append_new_records(records: DataFrame, bronze_path: str) -> None:
     spark = records.sparkSession
     rows = bronze_from_records(records).dropDuplicates(RECORD_KEY)
     if tables.path_exists(spark, bronze_path):
-        held = tables.read_stored(spark, bronze_path, schema=BRONZE_SCHEMA).select(*RECORD_KEY)
+        stored = tables.read_stored(spark, bronze_path, schema=layers.stored_schema("bronze"))
+        held = layers.of_tickers(stored, rows).select(*RECORD_KEY)
         rows = rows.join(held, RECORD_KEY, "left_anti")
-    tables.append_table(rows.select(*BRONZE_COLUMNS), bronze_path)
+    tables.append_table(layers.with_folder(rows.select(*BRONZE_COLUMNS)), bronze_path, partition_by=[layers.PART])
 
 
 def _ingest(stream: DataFrame, records: Callable[[DataFrame], DataFrame], bronze_path: str, checkpoint: str) -> DataStreamWriter:
@@ -61,3 +65,14 @@ def stream_ingest(spark: SparkSession, tables_dir: str, waves: int = 3, root: st
         waves,
     )
     return tables.read_stored(spark, bronze_path, schema=BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+
+
+def stream_snapshot_files(spark: SparkSession, tables_dir: str, now=layers.DEFAULT_NOW, root: str | None = None) -> DataFrame:
+    """Bronze after the snapshot files of a new download have joined it by stream, with prices and volume as numbers."""
+    root = root or tables.new_work_dir(spark, "stream-snapshots")
+    stream_ingest(spark, tables_dir, root=root)
+    downloads = layers.Store(f"{root}/downloads")
+    layers.land_downloads(spark, tables_dir, downloads, now)
+    run_available(start_snapshot_ingest(spark, downloads.landing, f"{root}/bronze", f"{root}/_checkpoints/snapshots"))
+    bronze = layers.read_bronze(spark, layers.Store(root))
+    return bronze.withColumns({m: parse_number_text(m) for m in MEASURES})

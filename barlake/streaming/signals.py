@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 from barlake.functions.parsing import parse_date_text, parse_number_text
 from barlake.functions.paths import ticker_from_path
 from barlake.operators.signals import audit_text_rows
-from barlake.plans import batch
+from barlake.plans import batch, decisions
 from barlake.plans.clock import utc_text_of
 from barlake.schemas import AUDIT_TEXT_SCHEMA
 from barlake.sources import tables
@@ -148,9 +148,9 @@ def valid_arrivals(records: DataFrame) -> DataFrame:
 
 
 def start_signals(spark: SparkSession, landing_dir: str, decisions_path: str, checkpoint: str) -> DataStreamWriter:
-    decisions = decision_stream(valid_arrivals(read_record_stream(spark, landing_dir)))
+    decided = decision_stream(valid_arrivals(read_record_stream(spark, landing_dir)))
     return (
-        decisions.writeStream.format("parquet")
+        decided.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", decisions_path)
@@ -160,15 +160,15 @@ def start_signals(spark: SparkSession, landing_dir: str, decisions_path: str, ch
 def replay_signals(spark: SparkSession, tables_dir: str, waves: int, root: str | None) -> str:
     """Replay the landed records through the streaming decisions; returns the folder of their output."""
     root = root or tables.new_work_dir(spark, "stream-signals")
-    landing, decisions, checkpoint = f"{root}/landing", f"{root}/decisions", f"{root}/_checkpoints/signals"
+    landing, decided, checkpoint = f"{root}/landing", f"{root}/decisions", f"{root}/_checkpoints/signals"
     replay(
         spark,
         batch.landed_records(spark, tables_dir),
         landing,
-        lambda: start_signals(spark, landing, decisions, checkpoint),
+        lambda: start_signals(spark, landing, decided, checkpoint),
         waves,
     )
-    return decisions
+    return decided
 
 
 def start_audit(spark: SparkSession, decisions_path: str, audit_path: str, checkpoint: str) -> DataStreamWriter:
@@ -192,14 +192,22 @@ def start_audit(spark: SparkSession, decisions_path: str, audit_path: str, check
 def stream_signals(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
     """The decisions that the stream takes on the landed records, one for each accepted bar; the audit gets them too."""
     root = root or tables.new_work_dir(spark, "stream-signals")
-    decisions = replay_signals(spark, tables_dir, waves, root)
-    run_available(start_audit(spark, decisions, f"{root}/audit", f"{root}/_checkpoints/audit"))
-    out = tables.read_stored(spark, decisions, schema=OUTPUT_SCHEMA)
+    decided = replay_signals(spark, tables_dir, waves, root)
+    run_available(start_audit(spark, decided, f"{root}/audit", f"{root}/_checkpoints/audit"))
+    out = tables.read_stored(spark, decided, schema=OUTPUT_SCHEMA)
     return out.where(F.col("status") == "accepted").select(
         "ticker", "trade_date", "close", "signal", "source_file"
     )
 
 
+def stream_decision_audit(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:
+    """The audit table, which starts as the recorded decisions, after the stream has added its own."""
+    root = root or tables.new_work_dir(spark, "stream-audit")
+    decisions.adopt_audit(spark, tables_dir, f"{root}/audit")
+    stream_signals(spark, tables_dir, waves, root)
+    return decisions.read_audit(spark, f"{root}/audit")
+
+
 def late_records(spark: SparkSession, decisions_path: str) -> DataFrame:
     """Late or revised records per ticker, counted from the decision output."""
     out = tables.read_stored(spark, decisions_path, schema=OUTPUT_SCHEMA)

@@ -145,10 +145,10 @@ def test_market_reads_from_the_store_equal_those_from_landed_records(spark, smal
 
 def test_streamed_decisions_reach_the_audit_once(spark, small, tmp_path):
     audit = f"{tmp_path}/audit"
-    decisions.adopt_audit(spark, small, audit)
-    before = decisions.read_audit(spark, audit).count()
-    decided = signals.stream_signals(spark, small, 2, str(tmp_path)).count()
-    assert decided and decisions.read_audit(spark, audit).count() == before + decided
+    log = batch.read_landed(spark, small, "decision_log")
+    after = signals.stream_decision_audit(spark, small, 2, str(tmp_path)).persist()
+    before, decided = log.count(), after.count() - log.count()
+    assert decided > 0 and log.exceptAll(after).count() == 0
     # A new checkpoint delivers every decision again, as after a failure.
     run_available(signals.start_audit(spark, f"{tmp_path}/decisions", audit, f"{tmp_path}/_checkpoints/again"))
     assert decisions.read_audit(spark, audit).count() == before + decided

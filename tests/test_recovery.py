@@ -1,6 +1,8 @@
 """What happens around a first clean run: second runs, crashes, late files, empty layers, new registrations."""
 
 import datetime as dt
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.plans import batch, decisions, layers, replay
 from barlake.schemas import BRONZE_SCHEMA, LINEAGE_BAR_COLUMNS, RECORD_SCHEMA
 from barlake.sources import tables
-from barlake.streaming import feed, ingest, signals, upsert
+from barlake.streaming import feed, ingest, signals, status, upsert
 from tests.conftest import data_dir, normalize_rows, spark_rows_utc
 
 
@@ -35,6 +37,30 @@ def test_redelivery_adds_nothing_and_late_files_are_loaded(spark, tmp_path):
     assert stored() == [(f"{old}.csv", 1), (f"{old}.csv", 2), (f"{new}.csv", 1)]
 
 
+def test_files_of_any_age_are_loaded_once(spark, tmp_path):
+    landing, day = tmp_path / "landing", 86_400
+    write = lambda folder, rows: spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{landing}/{folder}")
+    age = lambda folder, days: [os.utime(f, (time.time() - days * day,) * 2) for f in (landing / folder).iterdir()]
+    store = layers.Store(str(tmp_path / "store"))
+
+    def run():
+        feed.run_available(ingest.start_ingest(spark, str(landing), store.path("bronze"), str(tmp_path / "c1")))
+        feed.run_available(upsert.start_upsert(spark, str(landing), store, str(tmp_path / "c2")))
+        feed.run_available(status.start_status(spark, str(landing), str(tmp_path / "view"), str(tmp_path / "c3")))
+        feed.run_available(signals.start_signals(spark, str(landing), str(tmp_path / "decisions"), str(tmp_path / "c4")))
+
+    write("new", [record("ABCD3_20240601_1000", 1, "2024-05-31", dt.datetime(2024, 6, 1))])
+    run()
+    write("old", [("stock_prices/WXYZ4/WXYZ4_20240601_1000.csv", 1, dt.datetime(2024, 6, 1), "2024-05-31", "1.5", "2", "1", "1.2", "10")])
+    age("old", 365)
+    for _ in range(2):
+        run()
+        for layer in ("bronze", "silver"):
+            assert sorted(r.ticker for r in store.read(spark, layer, ["ticker"]).collect()) == ["ABCD3", "WXYZ4"]
+        for path in ("view", "decisions"):
+            assert sorted(r.ticker for r in spark.read.parquet(str(tmp_path / path)).collect()) == ["ABCD3", "WXYZ4"]
+
+
 def test_landed_snapshots_reach_bronze_by_stream(spark, small, tmp_path):
     root = str(tmp_path / "store")
     read = layers.ingest_market_data(spark, small, root=root)
@@ -46,6 +72,17 @@ def test_landed_snapshots_reach_bronze_by_stream(spark, small, tmp_path):
     assert files.where("last <> n").count() == 0
 
 
+def test_snapshot_stream_adds_the_download_to_bronze(spark, small):
+    bronze = ingest.stream_snapshot_files(spark, small).persist()
+    new = bronze.where(F.col("snapshot_at") == F.expr("timestamp'2025-01-02 18:30:00 UTC'"))
+    want = layers.ingest_market_data(spark, small).withColumn("volume", F.col("volume").cast("double"))
+    columns = ["date", "close", "high", "low", "open", "volume"]
+    got = new.withColumn("date", F.to_date("date")).select(*columns)
+    assert normalize_rows(got.collect()) == normalize_rows(want.withColumnRenamed("trade_date", "date").select(*columns).collect())
+    landed = batch.landed_records(spark, small).select("source_file", "line_no").distinct().count()
+    assert bronze.count() == landed + new.count() and new.count() > 0
+
+
 def test_merge_after_a_crash_between_renames_loses_nothing(spark, small, tmp_path, monkeypatch):
     whole = normalize_rows(spark_rows_utc(spark, layers.merge_silver_bars(spark, small, root=str(tmp_path / "whole"))))
     store = layers.Store(str(tmp_path / "crashed"))
