@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm import decontamination, quality, toxicity
 from barlake.llm.class_model import score_texts
+from barlake.llm.mixing import mixed_sources, target_sizes, word_counts
 from barlake.llm.near_duplicates import near_duplicate_groups
 from barlake.llm.pages import extract_pages
 from barlake.llm.pieces import Pieces, encode_texts
+from barlake.llm.shared import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,12 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix of half as many words again as the corpus has, in which the sources weigh 3, 1 and 2 in turn and none counts more than twice."""
+    sizes = stored(word_counts(_table(spark, tables_dir, "documents")))
+    place = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))
+    weight = F.element_at(F.array(*map(F.lit, (3, 1, 2))), (place - 1) % 3 + 1)
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
+    return mixed_sources(sizes, target_sizes(sources, share=1.5, most=2)).drop("source")
