@@ -31,6 +31,11 @@ def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_records(read_landed(spark, tables_dir, "price_lines"))
 
 
+def ticker_records(spark: SparkSession, tables_dir: str, ticker: str) -> DataFrame:
+    """Landed records of one ticker. Its folder stands in their path, a test that reaches the scan."""
+    return landed_records(spark, tables_dir).where(F.col("source_file").contains(f"{LANDING_FOLDER}/{ticker}/"))
+
+
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_from_records(landed_records(spark, tables_dir))
 
@@ -104,7 +109,7 @@ def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_positional(spark: SparkSession, tables_dir: str, ticker: str = "QBRX11", field_order=None) -> DataFrame:
-    return cleaning.stage_positional(bronze(spark, tables_dir), ticker, field_order)
+    return cleaning.stage_positional(bronze_from_records(ticker_records(spark, tables_dir, ticker)), ticker, field_order)
 
 
 def approx_distinct_bar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,12 +219,9 @@ def preview_table(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 def symbol_bars(spark: SparkSession, tables_dir: str, symbol: str) -> DataFrame:
     """The whole bar history of one typed symbol, filtered as early as possible.
 
-    A record of ticker T has 'stock_prices/T/' in its path, so that substring
-    test is pushed to the scan first; the exact ticker test follows.  The
-    ticker's whole history is kept, so values equal those of the full table.
+    The ticker's whole history is kept, so values equal those of the full table.
     """
-    folder = f"{LANDING_FOLDER}/{normalize_symbol_text(symbol)}/"
-    records = landed_records(spark, tables_dir).where(F.col("source_file").contains(folder))
+    records = ticker_records(spark, tables_dir, normalize_symbol_text(symbol))
     one = cleaning.latest_snapshot_wins(cleaning.typed_records(bronze_from_records(records)))
     return market.for_symbol(one.select(*BAR_COLUMNS), symbol)
 
@@ -234,10 +236,10 @@ def ticker_chart(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_SYM
     return market.with_sequence(market.recent_bars(banded, n))
 
 
-def conform_series(spark: SparkSession, tables_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    """A chart history supplied under alias column names, conformed back."""
-    chart = ticker_chart(spark, tables_dir, symbol)
-    aliased = chart.select(
+def conform_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chart histories of all tickers as older callers name their columns, conformed to the current names."""
+    charts = indicators.with_bollinger_bands(bars(spark, tables_dir).select("ticker", "trade_date", "close"))
+    aliased = charts.select(
         "ticker",
         F.col("trade_date").alias("data_referencia"),
         F.col("close").alias("preco_fechamento"),
@@ -271,6 +273,11 @@ def market_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.market_board(on_latest)
 
 
+def newest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One gold row per ticker, its newest, reduced as the home page does with the rows it is sent."""
+    return market.one_row_per_ticker(gold(spark, tables_dir), ["trade_date"]).select(*GOLD_COLUMNS)
+
+
 # -- symbols, universe and provider ----------------------------------------------
 
 def normalize_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.operators import market, signals
 from barlake.plans import batch, layers
 from barlake.plans.clock import instant, utc_text
-from barlake.schemas import AUDIT_TEXT_SCHEMA
+from barlake.schemas import AUDIT_TEXT_SCHEMA, DECISION_SCHEMA
 from barlake.sources import tables
 
 DEFAULT_DECIDED_AT = "2025-01-02 21:00:00"
@@ -56,9 +56,17 @@ def latest_decisions(spark: SparkSession, tables_dir: str, decided_at=DEFAULT_DE
 def record_latest_decisions(
     spark: SparkSession, tables_dir: str, decided_at=DEFAULT_DECIDED_AT, root: str | None = None
 ) -> DataFrame:
-    """Decide on every ticker's newest bar, append the decisions to the audit and return them."""
-    append_decision_audit(spark, tables_dir, decided_at, root)
-    return latest_decisions(spark, tables_dir, decided_at)
+    """Decide on every ticker's newest bar, append the decisions to the audit and return them.
+
+    The run's decisions are stored first, so what is returned is what the audit got, computed once.
+    """
+    store = layers.fresh_store(spark, "audit", root)
+    path, audit = store.path("decisions"), store.path("audit")
+    tables.replace_table(latest_decisions(spark, tables_dir, decided_at), path)
+    made = tables.read_stored(spark, path, schema=DECISION_SCHEMA)
+    adopt_audit(spark, tables_dir, audit)
+    append_decisions(made, audit, decided_at)
+    return made
 
 
 def append_decision_audit(

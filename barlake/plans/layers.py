@@ -16,7 +16,7 @@ import uuid
 import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,12 +32,13 @@ from barlake.schemas import (
     BRONZE_SCHEMA,
     DECISION_INPUT_COLUMNS,
     FETCHED_SCHEMA,
-    DECISION_INPUT_SCHEMA,
     GOLD_COLUMNS,
     GOLD_SCHEMA,
     LINEAGE_BAR_COLUMNS,
     LINEAGE_BAR_SCHEMA,
+    MEASURES,
     QUARANTINE_SCHEMA,
+    STORED_INPUT_SCHEMA,
     VERSION_SCHEMA,
 )
 from barlake.sources import tables
@@ -54,7 +55,7 @@ LAYER_SCHEMAS = {
     "bronze": BRONZE_SCHEMA,
     "silver": LINEAGE_BAR_SCHEMA,
     "gold": GOLD_SCHEMA,
-    "inputs": DECISION_INPUT_SCHEMA,
+    "inputs": STORED_INPUT_SCHEMA,
     "versions": VERSION_SCHEMA,
 }
 
@@ -123,7 +124,13 @@ def load_bronze(spark: SparkSession, tables_dir: str, root: str | None = None) -
 def register_bronze_table(
     spark: SparkSession, tables_dir: str, name: str = "bronze_prices", root: str | None = None
 ) -> DataFrame:
-    """Publish stored bronze files as a named table (no copy) and read it back by name."""
+    """Publish stored bronze files as a named table (no copy) and read it back by name.
+
+    Where the name exists, bronze is replaced in the place that it shows, so the name need not change.
+    """
+    shown = tables.table_location(spark, name) or ""
+    if root is None and shown.endswith("/bronze"):
+        root = shown.removesuffix("/bronze")
     store = fresh_store(spark, "bronze", root)
     write_bronze(batch.landed_records(spark, tables_dir), store)
     ddl = BRONZE_SCHEMA.toDDL() + f", {PART} STRING"
@@ -143,18 +150,22 @@ def register_ticker_table(
     ticker: str = "QBRX11",
     root: str | None = None,
 ) -> DataFrame:
-    """Create a namespace and publish one ticker's bronze folder in it as a table."""
+    """Create a namespace and publish one ticker's bronze folder in it as a table.
+
+    Only that ticker's records are read and written. What the namespace then holds is kept beside bronze as ``namespace_tables``.
+    """
     store = fresh_store(spark, "bronze", root)
-    write_bronze(batch.landed_records(spark, tables_dir), store)
+    write_layer(bronze_from_records(batch.ticker_records(spark, tables_dir, ticker)), store, "bronze", ["source_file", "line_no"])
     tables.create_namespace(spark, namespace)
     # The catalog ignores case; tickers that differ only in it get names of their own.
     own = "" if ticker == ticker.upper() else f"_{zlib.crc32(ticker.encode()):08x}"
     name = f"{namespace}.`{ticker.lower()}_bronze{own}`"
     folder = ticker_folder(spark, store, "bronze", ticker)
-    if tables.path_exists(spark, folder):
+    found = tables.path_exists(spark, folder)
+    if found:
         tables.register_external_table(spark, name, folder, store.fmt, BRONZE_SCHEMA.toDDL())
-        return spark.table(name).select(*BRONZE_COLUMNS)
-    return spark.createDataFrame([], BRONZE_SCHEMA)
+    tables.replace_table(tables.list_tables(spark, namespace), store.path("namespace_tables"), store.fmt)
+    return spark.table(name).select(*BRONZE_COLUMNS) if found else spark.createDataFrame([], BRONZE_SCHEMA)
 
 
 # -- silver, quarantine, gold, inputs ----------------------------------------------
@@ -190,7 +201,7 @@ def build_models(
     bars = store.read(spark, "silver", BAR_COLUMNS)
     write_layer(indicators.gold_performance(bars), store, "gold", ["ticker", "trade_date"])
     if with_inputs:
-        write_layer(indicators.decision_inputs(bars), store, "inputs", ["ticker", "trade_date"])
+        write_layer(indicators.stored_inputs(bars), store, "inputs", ["ticker", "trade_date"])
     return store.read(spark, "gold", GOLD_COLUMNS)
 
 
@@ -244,7 +255,7 @@ def preview_gold(spark: SparkSession, tables_dir: str, n: int = 5, root: str | N
 
 def store_inputs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The decision-input table that the rule reads."""
-    return _stored_model(spark, batch.decision_inputs(spark, tables_dir), "inputs", DECISION_INPUT_COLUMNS, "inputs", root)
+    return _stored_model(spark, indicators.stored_inputs(batch.bars(spark, tables_dir)), "inputs", DECISION_INPUT_COLUMNS, "inputs", root)
 
 
 def silver_quarantine_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -272,9 +283,16 @@ def answer_read_requests(spark: SparkSession, tables_dir: str, root: str | None
 
 # -- downloads -------------------------------------------------------------------
 
-def refresh_universe(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
-    """The tickers a refresh downloads, plus an optional requested symbol."""
+def stored_tickers(spark: SparkSession, store: Store) -> DataFrame:
+    """Every ticker that has a snapshot file in the store, one for each of its landing folders."""
+    names = tables.folders_with(spark, snapshot_glob(store.landing))
+    return spark.createDataFrame([(name,) for name in names], "ticker string")
+
+
+def refresh_universe(spark: SparkSession, tables_dir: str, store: Store, symbol: str | None = None) -> DataFrame:
+    """The tickers a refresh downloads: landed, requested or downloaded by an earlier refresh, plus an optional new symbol."""
     requested = universe.requested_tickers(tables.read_landed(spark, tables_dir, "ticker_requests"))
+    requested = requested.unionByName(stored_tickers(spark, store))
     if symbol is not None and normalize_symbol_text(symbol):
         extra = spark.range(1).select(F.lit(normalize_symbol_text(symbol)).alias("ticker"))
         requested = requested.unionByName(extra)
@@ -286,7 +304,7 @@ def land_downloads(
 ) -> list[str]:
     """Fetch the universe's trailing two years and land them as CSV snapshots."""
     provider = tables.read_landed(spark, tables_dir, "provider_bars")
-    fetched = fetch_daily_bars(provider, refresh_universe(spark, tables_dir, symbol), utc_date(now))
+    fetched = fetch_daily_bars(provider, refresh_universe(spark, tables_dir, store, symbol), utc_date(now))
     return write_csv_snapshots(fetched, store.landing, snapshot_stamp(epoch_seconds(now)))
 
 
@@ -438,3 +456,42 @@ def incremental_gold_refresh(
     finish_swaps(spark, store, "gold")
     rewrite_tickers(indicators.gold_performance(bars), store, "gold", ["ticker", "trade_date"])
     return store.read(spark, "gold", GOLD_COLUMNS)
+
+
+def extend_inputs(spark: SparkSession, store: Store, incoming_valid: DataFrame) -> None:
+    """Merge valid records into silver and continue the stored decision inputs from each ticker's first changed session.
+
+    What has changed is read off the two tables, not off the records, so a run that stopped between them is finished by the next
+    one, and records that come again change nothing. Rows before the change are copied as they are.
+    """
+    touched = merge_silver(spark, store, incoming_valid)
+    finish_swaps(spark, store, "inputs")
+    columns = STORED_INPUT_SCHEMA.names
+    held = of_tickers(store.read(spark, "inputs", [*columns, PART]), touched).select(F.struct(*columns).alias("held"))
+    bars = of_tickers(store.read(spark, "silver", [*BAR_COLUMNS, PART]), touched).select(*BAR_COLUMNS)
+    same_bar = (F.col("ticker") == F.col("held.ticker")) & (F.col("trade_date") == F.col("held.trade_date"))
+    values = lambda prefix: F.struct(*[F.col(prefix + m).alias(m) for m in MEASURES])
+    changed = F.col("held").isNull() | ~values("").eqNullSafe(values("held."))
+    own = Window.partitionBy("ticker")
+    numbered = bars.join(held, same_bar, "left").select("*", changed.alias("changed"), F.row_number().over(own.orderBy("trade_date")).alias("nth"))
+    first = F.min(F.when(F.col("changed"), F.col("nth"))).over(own)
+    stale = numbered.withColumn("first", first).where(F.col("first").isNotNull())
+    kept = stale.where(F.col("nth") < F.col("first"))
+    known = F.col("nth") < F.col("first")
+    state = [F.when(known, F.col(f"held.{c}")).alias(c) for c in ("ema_21", "avg_gain", "avg_loss")]
+    recent = stale.where(F.col("nth") >= F.col("first") - indicators.LOOK_BACK).select(*BAR_COLUMNS, known.alias("known"), *state)
+    rows = kept.select("held.*").unionByName(indicators.continued_inputs(recent))
+    rewrite_tickers(rows, store, "inputs", ["ticker", "trade_date"])
+
+
+def extend_decision_inputs(
+    spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Decision inputs of the records landed before ``cutoff``, then brought up to date with the others."""
+    store = fresh_store(spark, "extend", root)
+    before, after = _split_by_landing(spark, tables_dir, cutoff)
+    initial = cleaning.latest_snapshot_wins(cleaning.typed_records(bronze_from_records(before)))
+    write_layer(initial.select(*LINEAGE_BAR_COLUMNS), store, "silver", ["ticker", "trade_date"])
+    write_layer(indicators.stored_inputs(store.read(spark, "silver", BAR_COLUMNS)), store, "inputs", ["ticker", "trade_date"])
+    extend_inputs(spark, store, cleaning.valid_records(bronze_from_records(after)))
+    return read_inputs(spark, store)

@@ -109,6 +109,12 @@ DECISION_INPUT_SCHEMA = StructType(
     GOLD_SCHEMA.fields + [StructField(c, DoubleType()) for c in INDICATOR_COLUMNS]
 )
 
+# The decision inputs as stored, with the smoothed gain and loss from which the RSI can be continued.
+# The exponential mean is its own state.
+STORED_INPUT_SCHEMA = StructType(
+    DECISION_INPUT_SCHEMA.fields + [StructField(c, DoubleType()) for c in ("avg_gain", "avg_loss")]
+)
+
 # A decision as the rule emits it.
 DECISION_SCHEMA = StructType(
     [

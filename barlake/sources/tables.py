@@ -49,6 +49,12 @@ def path_matches(spark: SparkSession, pattern: str) -> bool:
     return bool(len(fs.globStatus(jpath) or []))
 
 
+def folders_with(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that hold files which fit the pattern."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return sorted({st.getPath().getParent().getName() for st in fs.globStatus(jpath) or []})
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file or folder; the parent of ``dst`` is created when missing."""
     fs, jsrc = _hadoop_fs(spark, src)
@@ -132,22 +138,38 @@ def register_external_table(
 ) -> DataFrame:
     """Name existing files as a catalog table without copying them.
 
-    An external table of that name is registered anew, which touches no files, so the
-    name always shows what ``path`` holds now. A managed table owns its files and
-    is never replaced. Partitions are discovered afterwards.
+    A name that shows ``path`` already stays as it is. One that shows other files is registered anew, which
+    touches no files; a managed table owns its files and is never replaced. The catalog's partitions
+    are brought in line with the folders that ``path`` has now.
     """
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table")
-        spark.sql(f"DROP TABLE {name}")
+        if table_location(spark, name) != qualified_path(spark, path):
+            spark.sql(f"DROP TABLE {name}")
     cols = f"({schema_ddl})" if schema_ddl else ""
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE {name} {cols} USING {fmt}{parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt}{parts} LOCATION '{path}'")
     if partitioned_by:
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as the catalog states it."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where the files of a catalog table lie; None when there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return facts and qualified_path(spark, facts.data_type)
+
+
 def view_over_path(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Make stored files queryable from SQL for this session under ``name``."""
     df = read_stored(spark, path, fmt)
@@ -161,8 +183,10 @@ def materialize_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> Da
     return df.sparkSession.table(name)
 
 
-def create_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create a namespace if it is missing; tables that it owns are kept at ``location``."""
+    at = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{at}")
 
 
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:

@@ -8,10 +8,18 @@ order (landed_at, source_file, line_no).  A valid record is accepted when its
 session is later than the last accepted one; otherwise it is late or a
 revision and is emitted flagged, without a decision and without touching the
 state (the batch refresh corrects history).
+
+Only the first arrival of a session in a batch can be accepted, so each task first
+reduces its records to these and counts the others. A ticker that fills a whole batch
+therefore reaches its state as one row a session and task, not as all its records.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,6 +58,7 @@ OUTPUT_SCHEMA = StructType(
         StructField("source_file", StringType()),
         StructField("landed_at", TimestampType()),
         StructField("line_no", IntegerType()),
+        StructField("records", LongType()),
     ]
 )
 
@@ -90,9 +99,9 @@ def _decider(volume_period: int, ema_period: int):
             close = float(rec.close)
             volume = None if rec.volume is None or pd.isna(rec.volume) else float(rec.volume)
             if last_day is not None and day <= last_day:
-                late += 1
+                late += rec.records
                 rows.append((key[0], rec.trade_date, close, None, volume, None, None, None, "late",
-                             rec.source_file, rec.landed_at, rec.line_no))
+                             rec.source_file, rec.landed_at, rec.line_no, rec.records))
                 continue
             ret = None
             if last_close is not None and last_close != 0:
@@ -111,7 +120,11 @@ def _decider(volume_period: int, ema_period: int):
             elif usable and ret > 0 and volume > avg_volume and close < ema:
                 signal = "SELL"
             rows.append((key[0], rec.trade_date, close, ret, volume, avg_volume, ema, signal, "accepted",
-                         rec.source_file, rec.landed_at, rec.line_no))
+                         rec.source_file, rec.landed_at, rec.line_no, 1))
+            if rec.records > 1:
+                late += rec.records - 1
+                rows.append((key[0], rec.trade_date, close, None, volume, None, None, None, "late",
+                             rec.source_file, rec.landed_at, rec.line_no, rec.records - 1))
             volumes = (volumes + [volume])[-keep:] if keep > 0 else []
             last_day, last_close = day, close
         state.update((last_day, last_close, ema, json.dumps(volumes), late))
@@ -121,10 +134,28 @@ def _decider(volume_period: int, ema_period: int):
     return decide
 
 
+def first_arrivals(valid: DataFrame) -> DataFrame:
+    """Of each task's records the first arrival of every ticker and session, with the number of ``records`` it stands for."""
+    narrow = valid.select("ticker", "trade_date", "landed_at", "source_file", "line_no", "close", "volume", F.lit(1).cast("long").alias("records"))
+    keys, arrival = ["ticker", "trade_date"], ["landed_at", "source_file", "line_no"]
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, whole = None, pc.ScalarAggregateOptions(skip_nulls=False)
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            rows = rows.sort_by([(c, "ascending") for c in arrival]).group_by(keys, use_threads=False)
+            firsts = rows.aggregate([(c, "first", whole) for c in [*arrival, "close", "volume"]] + [("records", "sum")])
+            held = firsts.rename_columns([c.removesuffix("_first").removesuffix("_sum") for c in firsts.column_names]).select(batch.schema.names)
+        if held is not None:
+            yield from held.to_batches()
+
+    return narrow.mapInArrow(reduced, narrow.schema)
+
+
 def decision_stream(valid: DataFrame, volume_period: int = 21, ema_period: int = 21) -> DataFrame:
     """Accepted and late records of a valid-record stream, decisions on accepted ones."""
-    narrow = valid.select("ticker", "trade_date", "close", "volume", "source_file", "landed_at", "line_no")
-    return narrow.groupBy("ticker").applyInPandasWithState(
+    return first_arrivals(valid).groupBy("ticker").applyInPandasWithState(
         _decider(volume_period, ema_period),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
@@ -211,7 +242,7 @@ def stream_decision_audit(spark: SparkSession, tables_dir: str, waves: int = 3,
 def late_records(spark: SparkSession, decisions_path: str) -> DataFrame:
     """Late or revised records per ticker, counted from the decision output."""
     out = tables.read_stored(spark, decisions_path, schema=OUTPUT_SCHEMA)
-    return out.where(F.col("status") == "late").groupBy("ticker").agg(F.count(F.lit(1)).alias("late_records"))
+    return out.where(F.col("status") == "late").groupBy("ticker").agg(F.sum("records").alias("late_records"))
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str, waves: int = 3, root: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from barlake.operators.backtest import trade_summary
 from barlake.operators.versions import bars_at
-from barlake.plans import batch, history, layers, repair
+from barlake.operators.universe import normalize_ticker
+from barlake.plans import batch, history, layers, refreshes, repair
 from barlake.plans.clock import instant
-from barlake.schemas import BAR_COLUMNS, QUARANTINE_SCHEMA, RECORD_SCHEMA, VERSION_COLUMNS
+from barlake.schemas import BAR_COLUMNS, LINEAGE_BAR_COLUMNS, QUARANTINE_SCHEMA, RECORD_SCHEMA, VERSION_COLUMNS
 from barlake.sources import tables
 from tests.conftest import data_dir, normalize_rows, spark_rows_utc
 
@@ -120,3 +121,37 @@ def test_reads_are_answered_from_gold_alone(spark, small, tmp_path):
     history_rows = batch.gold_performance(spark, small).groupBy("ticker").count()
     found = answers.where("route = 'GET /history' and rows > 0").select("ticker", F.col("rows").alias("count")).distinct()
     assert found.exceptAll(history_rows).count() == 0 and found.count() > 0
+
+
+def test_inputs_in_portions_equal_a_rebuild(spark, small, tmp_path):
+    store = layers.Store(str(tmp_path))
+    records = batch.landed_records(spark, small)
+    cuts = [instant(t) for t in ("2024-03-01", "2024-06-01", "2024-09-15")]
+    layers.write_layer(layers.cleaning.latest_snapshot_wins(batch.typed(spark, small).where("false")).select(*LINEAGE_BAR_COLUMNS), store, "silver", ["ticker"])
+    layers.write_layer(layers.indicators.stored_inputs(store.read(spark, "silver", BAR_COLUMNS)), store, "inputs", ["ticker"])
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = records.where(F.lit(True) if low is None else F.col("landed_at") >= low).where(F.lit(True) if high is None else F.col("landed_at") < high)
+        layers.extend_inputs(spark, store, layers.cleaning.valid_records(layers.bronze_from_records(part)))
+    want = rows(spark, batch.decision_inputs(spark, small))
+    assert rows(spark, layers.read_inputs(spark, store)) == want
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "inputs").rglob("*.parquet")}
+    before = files()
+    layers.extend_inputs(spark, store, batch.valid(spark, small))
+    assert files() == before
+
+
+def test_refreshes_grow_the_store(spark, small, tmp_path):
+    log = tables.read_landed(spark, small, "ticker_requests").where("route = 'POST /ingest'")
+    provider = tables.read_landed(spark, small, "provider_bars")
+    gold = refreshes.repeated_refreshes(spark, small, root=str(tmp_path)).persist()
+    tickers = {r.ticker for r in normalize_ticker(log.where(F.col("requested_at") <= instant(refreshes.QUARTERLY[-1]))).collect()}
+    known = {r.symbol.removesuffix(".SA") for r in provider.where("bar_date > '2022-07-01'").select("symbol").distinct().collect()}
+    assert {r.ticker for r in gold.select("ticker").distinct().collect()} <= tickers & known
+    # Whatever an early refresh downloaded is refreshed by all later ones, though it was requested once.
+    stamps = {}
+    for file in (tmp_path / "landing" / "stock_prices").glob("*/*.csv"):
+        stamps.setdefault(file.parent.name, []).append(file.stem.split("_")[-2])
+    days = [t[:10].replace("-", "") for t in refreshes.QUARTERLY]
+    assert stamps and all(sorted(s) == days[days.index(min(s)) :] for s in stamps.values())
+    again = refreshes.repeated_refreshes(spark, small, refreshes.QUARTERLY[-1:], str(tmp_path))
+    assert again.count() >= gold.count() > 0
