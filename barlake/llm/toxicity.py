@@ -3,9 +3,12 @@
 Two models, one of toxic and one of ordinary texts, give every byte of a word its
 probability after the four bytes before it. They back off to one shared model of
 continuation counts, so spellings that training hardly met speak for neither side.
-A text's evidence is its log-likelihood ratio per word, without what single words
-say by chance. A logistic curve, fitted on labelled rows that the counts left out,
-turns it into a score from 0 to 1.
+A toxic text is ordinary language with a toxic expression here and there, so its
+likelihood is that of a mixture: each word comes from the toxic model with a small
+probability, else from the ordinary one. A text's evidence is the log of this likelihood over
+the ordinary one, per word. Both likelihoods of every word count, and an ordinary word speaks
+against toxicity. A logistic curve, fitted on labelled rows that the counts left out, turns
+the evidence into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from barlake.llm.samples import labelled_texts
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Evidence that a single word must exceed to count: natural logs of its likelihood ratio.
-MARGIN = 6.0
+#: How many words of a toxic text are toxic expressions, at the least.
+TOXIC_SHARE = 1 / 3000
 SPACE = np.uint64(0x20)
 #: Labelled rows that the model is fitted on, about, and every how many of them are kept for the curve.
 FIT_ROWS = 20_000
@@ -76,13 +79,14 @@ class SpellingRatio(NamedTuple):
         return np.bincount(owner, ratio, len(starts))
 
     def per_word(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Mean ratio of each text's words beyond ``MARGIN``; 0 without words. Each distinct word is looked up once."""
+        """Log-likelihood of each text as toxic over ordinary, per word; 0 without words. Each distinct word is looked up once."""
         data = W.LOWER[data]
         starts, ends = W.spans(data, bounds, W.ALPHANUMERIC)
         word_bounds = np.searchsorted(starts, bounds)
         _, first, inverse = np.unique(W.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        ratio = self.of_words(data, starts[first], ends[first])[inverse]
-        total = np.concatenate([[0.0], np.cumsum(np.maximum(ratio - MARGIN, 0))])[word_bounds]
+        ratio = self.of_words(data, starts[first], ends[first])
+        mixed = np.logaddexp(np.log1p(-TOXIC_SHARE), np.log(TOXIC_SHARE) + ratio)[inverse]
+        total = np.concatenate([[0.0], np.cumsum(mixed)])[word_bounds]
         return np.diff(total) / np.maximum(np.diff(word_bounds), 1)
 
 
