@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,19 @@ def test_quality_counts_and_verdicts(spark):
     assert {r.doc_id for r in quality.quality_verdicts(docs, no_labels).where("not kept").collect()} == {100, 101, 102, 103, 104}
 
 
+def test_anomalies_add_up_over_statistics():
+    rng = np.random.default_rng(2)
+    good = np.abs(rng.normal(0, 0.02, (3000, 5)))
+    bad = np.abs(rng.normal(0, 0.02, (300, 5))) + rng.random((300, 5)) * rng.integers(0, 2, (300, 5))
+    rules = quality.calibrated_rules(np.concatenate([good, bad]), np.arange(3300) < 3000)
+    kept = lambda shares: rules.forest.path_length(np.maximum(shares - rules.usual, 0)) >= rules.shortest_path
+    assert kept(good).mean() > 0.99 and kept(bad).mean() < 0.15
+    # What is out of range in two statistics is more of an anomaly than by either of them alone.
+    path = lambda first, second: rules.forest.path_length(np.array([[a, b, 0, 0, 0] for a in first for b in second], float)).mean()
+    out = np.linspace(0.05, 0.9, 30)
+    assert path(out, out) < min(path(out, [0]), path([0], out)) - 0.1
+
+
 def test_toxicity_on_held_out_texts(spark):
     made = random.Random(3)
     texts = []
