@@ -206,6 +206,38 @@ def test_page_text_keeps_named_holders_and_linked_blocks_of_the_article():
     assert pages.main_text(f'<body>{menu}<div class="content right-sidebar">{body}</div><div><a href=b>Next</a></div></body>') == rest
 
 
+def test_ratios_find_the_article_without_telling_names():
+    long = "A sentence, and more of it, goes on here. Then another one follows, as they do. "
+    menu = "<div class=a1><ul><li><a href=a>Home</a><li><a href=b>News and more</a></ul></div>"
+    side = "<div class=c3><p>Read this too.</p><p>Other things.</p></div>"
+    post = f"<div class=b2><h2>Title</h2><p>{long * 3}</p><p>Short.</p><p>{long * 2}</p><ul><li><a href=x>Source</a></ul></div>"
+    want = f"Title\n{(long * 3).strip()}\nShort.\n{(long * 2).strip()}\nSource"
+    assert pages.main_text(f"<body>{menu}{post}{side}</body>") == want
+    assert pages.main_text(f"<body><div class=w>{menu}{side}{post}</div></body>") == want
+    assert pages.main_text(f"<body><main>{menu}{post}{side}</main></body>") == want
+    parts = f"<div class=s><h3>One</h3><p>{long}</p></div><h2>Between</h2><div class=s><p>{long}</p></div>"
+    assert pages.main_text(f"<body>{menu}<div class=b2>{parts}</div>{side}</body>") == f"One\n{long.strip()}\nBetween\n{long.strip()}"
+
+
+def test_named_parts_of_an_article_stay_but_comments_and_teasers_go():
+    long = "A sentence, and more of it, goes on here. " * 9
+    parts = "<section id=search><p>How to search.</p></section><section class=legal><p>The law.</p></section><section class=comments><p>Great read, thanks!</p></section>"
+    teaser = "<article class=t><h3><a href=x>More</a></h3><p>Tease.</p></article>"
+    assert pages.main_text(f"<body><article><p>{long}</p>{parts}</article>{teaser}</body>") == f"{long.strip()}\nHow to search.\nThe law."
+
+
+def test_deep_pages_take_linear_time():
+    import time
+
+    def seconds(depth):
+        start = time.perf_counter()
+        assert pages.main_text("<div>" * depth + "<p>deep, text" + "</div>" * depth) == "deep, text"
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 30 * max(seconds(4000), 0.01)
+
+
 def test_arc_versions_become_warc_and_read_back(spark, tmp_path):
     def record(url, payload, more=""):
         block = b"HTTP/1.0 200 OK\r\nA: b\r\n\r\n" + payload
