@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
@@ -33,13 +34,15 @@ PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 #: Records a file holds at most, so that each can be read back by one task.
 FILE_RECORDS = 2000
 
-RECORD = "record_id string, uri string, ip string, date string, head binary, payload binary, digest string"
+RECORD = "record_id string, uri string, ip string, date string, head binary, payload binary, digest string, cut boolean"
+#: Bytes of payload that readers pass on at once, about.
+PASSED_BYTES = 16 << 20
 
 
 def read_arc(name: str, content: bytes) -> Iterator[dict]:
     """The records of one ARC file, compressed or not, without its version record.
 
-    A record cut off by the end of the file is left out. Blank lines between records are skipped.
+    A record cut off by the end of the file is given as far as it goes, with ``cut`` set. Blank lines between records are skipped.
     """
     if content[:2] == b"\x1f\x8b":
         content = gzip.decompress(content)
@@ -62,12 +65,10 @@ def read_arc(name: str, content: bytes) -> Iterator[dict]:
         if not record.get("length", "").isdigit():
             raise ValueError(f"{name}: no ARC header line at byte {at}: {line[:80]!r}")
         block = content[end + 1 : end + 1 + int(record["length"])]
-        if len(block) < int(record["length"]):
-            return
         if first:
             fields = ARC_FIELDS.get(block.split(b" ", 1)[0].decode("ascii", "replace"), ARC_FIELDS["1"])
         else:
-            yield record | {"block": block, "at": at}
+            yield record | {"block": block, "at": at, "cut": len(block) < int(record["length"])}
         at = end + 1 + int(record["length"])
 
 
@@ -78,7 +79,7 @@ def _warc_fields(name: str, record: dict) -> tuple:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     when = datetime.strptime(record["date"][:14].ljust(14, "0"), "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ") if record["date"][:8].isdigit() else "1970-01-01T00:00:00Z"
     identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}#{record['at']}")
-    return f"<urn:uuid:{identity}>", record["url"], record["ip"], when, head + split, payload, digest
+    return f"<urn:uuid:{identity}>", record["url"], record["ip"], when, head + split, payload, digest, record["cut"]
 
 
 def arc_records(archives: DataFrame) -> DataFrame:
@@ -90,13 +91,13 @@ def arc_records(archives: DataFrame) -> DataFrame:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 rows = [_warc_fields(name, record) for record in read_arc(name, content.as_py() or b"")]
                 if rows:
-                    types = [pa.string()] * 4 + [pa.binary()] * 2 + [pa.string()]
+                    types = [pa.string()] * 4 + [pa.binary()] * 2 + [pa.string(), pa.bool_()]
                     yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
 
     return archives.select("path", "content").mapInArrow(parsed, RECORD)
 
 
-def _warc_record(record_id, uri, ip, date, head, payload, digest, first_id, first_uri, first_date) -> bytes:
+def _warc_record(record_id, uri, ip, date, head, payload, digest, cut, first_id, first_uri, first_date) -> bytes:
     revisit = first_id is not None
     lines = [
         "WARC/1.0",
@@ -108,6 +109,8 @@ def _warc_record(record_id, uri, ip, date, head, payload, digest, first_id, firs
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {len(payload)}",
     ]
+    if cut:
+        lines.append("WARC-Truncated: unspecified")
     if revisit:
         lines += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {first_id}", f"WARC-Refers-To-Target-URI: {first_uri}", f"WARC-Refers-To-Date: {first_date}"]
     block = head if revisit else head + payload
@@ -136,38 +139,63 @@ def write_warc(records: DataFrame, folder: str, order: Column, smallest: int = 0
 
 
 def _parsed_warc(content: bytes) -> Iterator[dict]:
-    content, at = gzip.decompress(content), 0
-    while at < len(content):
-        end = content.index(END, at)
-        fields = dict(line.split(": ", 1) for line in content[at:end].decode().split("\r\n")[1:])
-        start = end + len(END)
-        block = content[start : start + int(fields["Content-Length"])]
-        yield fields | {"payload": block.partition(END)[2] if block.startswith(b"HTTP/") else block}
-        at = start + len(block) + len(END)
+    """The records of a gzipped WARC file, each with its header fields by lower-case name, unpacked one at a time."""
+    with gzip.open(io.BytesIO(content)) as file:
+        while line := file.readline():
+            if not line.strip():
+                continue
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"no WARC record begins with {line[:80]!r}")
+            fields: dict = {}
+            while (line := file.readline()).strip():
+                text = line.decode("utf-8", "replace").rstrip("\r\n")
+                if text[0] in " \t" and fields:  # a long value goes on
+                    fields[name] += " " + text.strip()
+                    continue
+                name, _, value = text.partition(":")
+                name = name.strip().lower()
+                fields[name] = value.strip()
+            block = file.read(int(fields["content-length"]))
+            if len(block) < int(fields["content-length"]):
+                raise ValueError(f"{fields.get('warc-record-id')}: the file ends inside this record")
+            yield fields | {"payload": block.partition(END)[2] if block.startswith(b"HTTP/") else block}
+
+
+def _checked(row: dict) -> dict:
+    """A record as the reader returns it: a revisit without payload, any other with one that fits its digest if that is a SHA-1."""
+    if row["warc-type"] == "revisit":
+        return row | {"payload": None}
+    stated = row.get("warc-payload-digest", "")
+    if row["warc-type"] == "response" and stated.startswith("sha1:") and stated[5:] != base64.b32encode(hashlib.sha1(row["payload"]).digest()).decode():
+        raise ValueError(f"{row['warc-record-id']}: the payload does not match its digest")
+    return {"x-payload-length": str(len(row["payload"]))} | row
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of gzipped WARC files: their header fields, and the payload of responses (null for revisits).
+    """The records of all types in gzipped WARC files: their header fields, and the payload (null for revisits).
 
-    Each payload is checked against its digest, and a file that does not hold what it declares fails.
+    A field that a record lacks is null. Each response is checked against its digest, and a file that does not hold what it declares fails.
     """
     names = {
-        "record_id": "WARC-Record-ID", "record_type": "WARC-Type", "uri": "WARC-Target-URI", "date": "WARC-Date", "digest": "WARC-Payload-Digest",
-        "payload_bytes": "X-Payload-Length", "refers_to_uri": "WARC-Refers-To-Target-URI", "refers_to": "WARC-Refers-To",
+        "record_id": "warc-record-id", "record_type": "warc-type", "uri": "warc-target-uri", "date": "warc-date", "digest": "warc-payload-digest",
+        "payload_bytes": "x-payload-length", "refers_to_uri": "warc-refers-to-target-uri", "refers_to": "warc-refers-to", "truncated": "warc-truncated",
     }
 
+    def packed(rows: list[dict]) -> pa.RecordBatch:
+        columns = {k: pa.array([row.get(name) for row in rows], pa.string()) for k, name in names.items()}
+        return pa.record_batch([*columns.values(), pa.array([row["payload"] for row in rows], pa.binary())], [*columns, "payload"])
+
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(_parsed_warc(content.as_py()))
-                for row in rows:
-                    own = "sha1:" + base64.b32encode(hashlib.sha1(row["payload"]).digest()).decode()
-                    if row["WARC-Type"] == "revisit":
-                        row["payload"] = None
-                    elif own != row["WARC-Payload-Digest"]:
-                        raise ValueError(f"{row['WARC-Record-ID']}: the payload does not match its digest")
-                columns = {k: pa.array([row.get(name) for row in rows], pa.string()) for k, name in names.items()}
-                yield pa.record_batch([*columns.values(), pa.array([row["payload"] for row in rows], pa.binary())], [*columns, "payload"])
+                rows, held = [], 0
+                for row in map(_checked, _parsed_warc(content.as_py())):
+                    rows.append(row)
+                    held += len(row["payload"] or b"")
+                    if held > PASSED_BYTES:
+                        yield packed(rows)
+                        rows, held = [], 0
+                yield packed(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
     return files.mapInArrow(parsed, ", ".join(f"{k} string" for k in names) + ", payload binary").withColumn("payload_bytes", F.col("payload_bytes").cast("long"))
