@@ -1,8 +1,10 @@
 """Scores of texts by a class-based n-gram model.
 
-Exchange clustering gives each frequent word a class: word by word, it moves to the class
-that makes the corpus's class pairs most likely, until few words move. All other words
-are clustered by their endings. A text's probability is then the product of class
+Exchange clustering gives each word a class. The most frequent words, and the endings of all others, move
+one by one to the class that makes the corpus's class pairs most likely, until few of them move. Every
+further word that is frequent enough then leaves its ending for the class that suits it best, by the classes
+that it stands between in the whole corpus; Spark gathers these counts, so as many words take part as
+the corpus has. What remains is classed by ending. A text's probability is then the product of class
 transitions, of words given their classes, and for the words behind an ending of their own
 discounted counts; what the discount leaves is the probability of an unknown word.
 
@@ -24,11 +26,11 @@ from barlake.llm import words as W
 from barlake.llm.shared import settled
 
 CLASSES = 48
-#: Words and endings that are clustered one by one, and words whose counts every task knows.
+#: Words and endings among which the classes are found, and words whose counts and classes every task knows.
 OWN_WORDS = 1000
 ENDINGS = 1000
 KNOWN_WORDS = 1 << 19
-#: Tokens that a word or ending must have to be clustered on its own; rarer ones together show how often new ones come.
+#: Tokens that a word or ending must have for a class of its own choice; rarer ones together show how often new ones come.
 LEAST_COUNT = 10
 DISCOUNT = 0.75
 ROUNDS = 8
@@ -109,7 +111,19 @@ class Vocabulary(NamedTuple):
         return np.where(own >= 0, own, int(self.own.max()) + 1 + number), number, np.where(known, self.counts[at], 0)
 
 
-def _vocabulary(counts: DataFrame) -> Vocabulary:
+class _Counts(NamedTuple):
+    """What the driver knows of the word counts: the most frequent words, and the endings with their tokens and distinct words."""
+
+    words: np.ndarray
+    endings_of: np.ndarray
+    n: np.ndarray
+    endings: np.ndarray
+    behind: np.ndarray
+    tokens: int
+    distinct: int
+
+
+def _gathered(counts: DataFrame) -> _Counts:
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     # A histogram over powers of counts finds the least count of frequent words, without sorting all words.
     step = F.floor(F.log2("n") * 8)
@@ -117,21 +131,27 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     within = np.cumsum([r["count"] for r in steps]) <= KNOWN_WORDS
     least = steps[int(within.sum()) - 1].step if within.any() else 1 << 10
     top = counts.where((step >= least) | (F.col("word") == int(END_WORD))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, endings, n = top["word"].to_numpy().view(np.uint64), top["ending"].to_numpy(), top["n"].to_numpy()
-    place = np.arange(len(words))
-    own = np.where((place < OWN_WORDS) & (n >= LEAST_COUNT) | (words == END_WORD), 0, -1)
-    own[own == 0] = np.arange((own == 0).sum())
     found = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "ending").limit(ENDINGS).toArrow()
     order = np.argsort(found["ending"].to_numpy())
-    kept = found["ending"].to_numpy()[order]
-    behind = np.zeros((len(kept) + 1, 2))
+    behind = np.zeros((len(order) + 1, 2))
     behind[:-1] = np.stack([found["n"].to_numpy()[order], found["kinds"].to_numpy()[order]], 1)
     behind[-1] = (total.tokens or 0) - behind[:-1, 0].sum(), total.distinct - behind[:-1, 1].sum()
-    to = np.searchsorted(kept, endings[own >= 0])
-    to = np.where(kept[np.minimum(to, len(kept) - 1)] == endings[own >= 0], to, len(kept)) if len(kept) else to
+    return _Counts(
+        top["word"].to_numpy().view(np.uint64), top["ending"].to_numpy(), top["n"].to_numpy(), found["ending"].to_numpy()[order], behind, int(total.tokens or 0), int(total.distinct)
+    )
+
+
+def _vocabulary(known: _Counts, own_words: int) -> Vocabulary:
+    """The frequent words, of which the first ``own_words`` are items of their own and the others count to their endings."""
+    words, n, kept = known.words, known.n, known.endings
+    own = np.where((np.arange(len(words)) < own_words) & (n >= LEAST_COUNT) | (words == END_WORD), 0, -1)
+    own[own == 0] = np.arange((own == 0).sum())
+    at, behind = known.endings_of[own >= 0], known.behind.copy()
+    to = np.searchsorted(kept, at)
+    to = np.where(kept[np.minimum(to, len(kept) - 1)] == at, to, len(kept)) if len(kept) else to
     np.subtract.at(behind, to, np.stack([n[own >= 0], np.ones((own >= 0).sum())], 1))
     order = np.argsort(words)
-    return Vocabulary(words[order], n[order], own[order], kept, behind, int(total.tokens or 0), int(total.distinct))
+    return Vocabulary(words[order], n[order], own[order], kept, behind, known.tokens, known.distinct)
 
 
 class ClassModel(NamedTuple):
@@ -154,37 +174,101 @@ def fit_class_model(docs: DataFrame, training: Column) -> tuple[ClassModel | Non
             yield pa.record_batch([W.signed(words), endings[first], n], ["word", "ending", "n"])
 
     counts = settled(texts.mapInArrow(counted, "word long, ending int, n long").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
-    vocabulary = _vocabulary(counts)
-    if not vocabulary.tokens:
+    known = _gathered(counts)
+    if not known.tokens:
         return None, counts
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    items = int(vocabulary.own.max()) + 1 + len(vocabulary.behind)
+    core = _vocabulary(known, OWN_WORDS)
+    items = int(core.own.max()) + 1 + len(core.behind)
+    pairs = _pair_counts(texts, core, np.arange(items))
+    of = exchange_classes(pairs)
+    member = np.eye(CLASSES)[of]
+    class_counts = pairs.sum(0) @ member
+
+    # All frequent words become items. Those that were not clustered yet start in the class of their ending.
+    full = _vocabulary(known, len(known.words))
+    own, first = full.own >= 0, int(core.own.max()) + 1
+    _, number, _ = core.look_up(known.words, known.endings_of)
+    place = np.searchsorted(full.words, known.words)
+    start = np.where(core.own[place] >= 0, of[np.maximum(core.own[place], 0)], of[first + number])
+    of_all = np.concatenate([np.zeros(int(own.sum()), int), of[first:]])
+    of_all[full.own[place][own[place]]] = start[own[place]]
+    free = np.zeros(len(of_all), bool)
+    free[full.own[own & (core.own < 0)]] = True
+    if free.any():
+        chosen = _chosen_classes(texts, full, of_all, free, np.log(_transitions(member.T @ pairs @ member, class_counts)), np.log(np.maximum(class_counts, 1)))
+        of_all[chosen["item"].to_numpy()] = chosen["class"].to_numpy()
+
+    item_counts = np.zeros(len(of_all))
+    item_counts[full.own[own]] = full.counts[own]
+    item_counts[int(own.sum()) :] = full.behind[:, 0]
+    item_counts = np.maximum(item_counts, 0) + 1e-3
+    class_counts = np.bincount(of_all, item_counts, CLASSES)
+    transition = _transitions(_pair_counts(texts, full, of_all), class_counts)
+    return ClassModel(full, of_all, np.log(transition), np.log(item_counts / class_counts[of_all])), counts
+
+
+def _neighbours(vocabulary: Vocabulary, of: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token its item, its class, and the class before it. The end of a text is also what stands before the first word of each."""
+    hashes, endings, ends = _texts(data, bounds)
+    item, _, _ = vocabulary.look_up(hashes, endings)
+    before = np.roll(of[item], 1)
+    before[ends[:-1]] = of[item[ends[1:] - 1]]
+    return item, of[item], before
+
+
+def _pair_counts(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray) -> np.ndarray:
+    """How often a token of one class follows one of another."""
+    size = max(int(of.max()) + 1, CLASSES)
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, of))
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(items * items, np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for _, data, bounds in W.text_blocks(batches):
-            hashes, endings, ends = _texts(data, bounds)
-            item, _, _ = shared.value.look_up(hashes, endings)
-            # The end of a text is also what stands before the first word of each.
-            before = np.roll(item, 1)
-            before[ends[:-1]] = item[ends[1:] - 1]
-            np.add.at(pairs, before * items + item, 1)
+            _, now, before = _neighbours(*shared.value, data, bounds)
+            np.add.at(pairs, before * size + now, 1)
         at = np.flatnonzero(pairs)
         for low in range(0, len(at), 1 << 16):
             yield pa.record_batch([at[low : low + (1 << 16)], pairs[at[low : low + (1 << 16)]]], ["pair", "n"])
 
     found = texts.mapInArrow(paired, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(items * items)
+    pairs = np.zeros(size * size)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(items, items)
-    of = exchange_classes(pairs)
-    member = np.eye(CLASSES)[of]
-    joint, item_counts = member.T @ pairs @ member, pairs.sum(0) + 1e-3
-    class_counts = item_counts @ member
-    prior = class_counts / class_counts.sum()
-    kinds = np.maximum((joint > 0).sum(1, keepdims=True), 1)  # the more classes follow one, the likelier is a new one
-    transition = (joint + prior * kinds) / (joint.sum(1, keepdims=True) + kinds)
-    return ClassModel(vocabulary, of, np.log(transition), np.log(item_counts / class_counts[of])), counts
+    return pairs.reshape(size, size)
+
+
+def _transitions(joint: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
+    """Probability of each class after each other; the more classes follow one, the likelier is a new one."""
+    prior = np.maximum(class_counts, 1e-3) / np.maximum(class_counts, 1e-3).sum()
+    kinds = np.maximum((joint > 0).sum(1, keepdims=True), 1)
+    return (joint + prior * kinds) / (joint.sum(1, keepdims=True) + kinds)
+
+
+def _chosen_classes(texts: DataFrame, vocabulary: Vocabulary, of: np.ndarray, free: np.ndarray, transition: np.ndarray, size: np.ndarray) -> pa.Table:
+    """``item`` and ``class``: the class that each ``free`` item is likeliest in, by the classes before and after all its tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, of, free))
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, of, free = shared.value
+        for _, data, bounds in W.text_blocks(batches):
+            item, now, before = _neighbours(vocabulary, of, data, bounds)
+            at = np.flatnonzero(free[item])  # never an end, so a token follows each
+            sides = np.concatenate([item[at] * 2 * CLASSES + before[at], item[at] * 2 * CLASSES + CLASSES + now[at + 1]])
+            keys, n = np.unique(sides, return_counts=True)
+            yield pa.record_batch([keys // (2 * CLASSES), keys % (2 * CLASSES), n], ["item", "side", "n"])
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("met")
+            flat = lists.flatten()
+            seen = np.zeros((batch.num_rows, 2 * CLASSES))
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+            seen[owner, flat.field("side").to_numpy()] = flat.field("n").to_numpy()
+            before, after = seen[:, :CLASSES], seen[:, CLASSES:]
+            likely = before @ transition + after @ transition.T - before.sum(1, keepdims=True) * size
+            yield pa.record_batch([batch.column("item"), likely.argmax(1)], ["item", "class"])
+
+    sides = texts.mapInArrow(met, "item long, side long, n long").groupBy("item", "side").agg(F.sum("n").alias("n"))
+    return sides.groupBy("item").agg(F.collect_list(F.struct("side", "n")).alias("met")).mapInArrow(best, "item long, class long").toArrow()
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
