@@ -144,6 +144,10 @@ def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words") -> Column:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, unchanged."""
-    bad = benchmark_hits(docs, benchmark, window).where(is_contaminated()).select(F.col("doc_id").alias("_bad_id"), F.col("text_hash").alias("_bad_hash"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")) & (F.xxhash64("text") == F.col("_bad_hash")), "left_anti")
+    """The rows of ``docs`` that are not contaminated, unchanged.
+
+    A null or empty text is not; of rows that share an id each is judged by its own text.
+    """
+    bad = benchmark_hits(docs, benchmark, window).where(is_contaminated()).select("doc_id", "text_hash").alias("bad")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("bad.doc_id")) & (F.xxhash64("docs.text") == F.col("bad.text_hash"))
+    return docs.alias("docs").join(bad, same, "left_anti")

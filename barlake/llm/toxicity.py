@@ -178,6 +178,6 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` that score below ``limit``, unchanged."""
+    """The rows of ``docs`` that score below ``limit``, unchanged. Null and empty texts carry no evidence; repeated rows share their fate."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return W.keep_texts(docs, lambda data, bounds: shared.value.scores(data, bounds) < limit)
