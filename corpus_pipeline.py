@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
 Each stage is a function of ``(spark, docs, tables_dir)``. It gets all that the stage before
-it kept, written as Parquet and read again, so a failed stage can start anew from there.
+it kept, written as Parquet and read again, so a lost executor costs no earlier stage's work.
+
+``docs`` needs ``doc_id`` and ``text``; all its columns, whatever their names, reach the last stage but one unchanged. Without
+rows every stage gives none.
 """
 
 from __future__ import annotations
@@ -15,27 +18,27 @@ from barlake.llm import decontamination, near_duplicates, pieces, quality, toxic
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, those with a null or empty text included. Repeated rows share their fate."""
     return quality.good_texts(docs, quality.fit_quality_rules(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop toxic documents."""
+    """Drop toxic documents. Repeated rows share their fate."""
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, that of the smallest id. Texts without words are no copies of each other."""
     return near_duplicates.one_of_each(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages."""
+    """Drop documents of which benchmark passages make up a twentieth or more. Texts without words stay."""
     return decontamination.without_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of the documents, by the model in the folder that TOKENIZER_DIR names."""
+    """Token ids of the documents, by the model in the folder that TOKENIZER_DIR names; a null text has none."""
     return pieces.encode_texts(docs, pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
