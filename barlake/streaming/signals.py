@@ -142,7 +142,8 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, whole = None, pc.ScalarAggregateOptions(skip_nulls=False)
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
+            # What was reduced before states no column as free of nulls, so neither may the new rows.
+            rows = pa.table(batch.columns, batch.schema.names)
             rows = rows if held is None else pa.concat_tables([held, rows])
             rows = rows.sort_by([(c, "ascending") for c in arrival]).group_by(keys, use_threads=False)
             firsts = rows.aggregate([(c, "first", whole) for c in [*arrival, "close", "volume"]] + [("records", "sum")])

@@ -145,6 +145,21 @@ def test_late_records_and_decisions_are_all_valid_records(spark, small):
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, valid.collect()))
 
 
+def test_first_arrivals_stand_for_all_records_of_a_task(spark):
+    batches = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        rows = [record(f"ABCD3_202406{day:02}_1000", line, f"2024-05-{line + 10}", dt.datetime(2024, 6, day)) for day in (3, 2, 9) for line in range(1, 15)]
+        rows.append(("stock_prices/ABCD3/x.csv", 1, dt.datetime(2024, 6, 1), "2024-05-11", "7", "2", "1", "1.2", None))
+        first = signals.first_arrivals(signals.valid_arrivals(spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1))).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batches)
+    assert len(first) == 14 and sum(r.records for r in first) == 43
+    early = next(r for r in first if str(r.trade_date) == "2024-05-11")
+    assert (early.close, early.volume, early.records) == (7.0, None, 4)
+    assert {r.source_file[-17:] for r in first if r.records == 3} == {"20240602_1000.csv"}
+
+
 def test_stored_quarantine_holds_the_rejected_records(spark, small):
     assert normalize_rows(layers.silver_quarantine_table(spark, small).collect()) == normalize_rows(batch.rejected_rows(spark, small).collect())
 
