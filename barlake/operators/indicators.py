@@ -172,35 +172,39 @@ def decision_inputs(
 LOOK_BACK = 21
 
 
-def _continue_indicators(pdf):
-    """EMA-21 and RSI-14 of the rows that are not ``known``, from the state of the last known one, or from the first bar where there is none."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
-    close, known = pdf["close"].to_numpy("float64"), int(pdf["known"].sum())
-    last = pdf.iloc[known - 1] if known else None
-
-    def smoothed(values, weight):
-        return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
-
-    ema = pdf["ema_21"].to_numpy("float64").copy()
-    chain = np.concatenate([ema[known - 1 : known], close[known:]]) if known else close
-    usable = np.logical_and.accumulate(np.isfinite(chain))
-    ema[known:] = np.where(usable, smoothed(chain, 2 / 22), np.nan)[min(known, 1) :]
-
-    n, change = 14, np.diff(close)
-    moves = {"avg_gain": np.where(change > 0, change, 0.0), "avg_loss": np.where(change < 0, -change, 0.0)}
-    for name, move in moves.items():
-        state = pdf[name].to_numpy("float64").copy()
-        if last is not None and not pd.isna(last[name]):
-            state[known:] = smoothed(np.concatenate([[last[name]], move[known - 1 :]]), 1 / n)[1:]
-        elif len(close) > n:
-            state[n:] = smoothed(np.concatenate([[move[:n].mean()], move[n:]]), 1 / n)
-        pdf[name] = state
-    total = pdf["avg_gain"] + pdf["avg_loss"]
-    pdf["rsi_14"] = np.where(total == 0, 50.0, 100 * pdf["avg_gain"] / total.where(total != 0, 1.0))
-    return pdf.assign(ema_21=ema)[~pdf["known"]]
+def _continuation():
+    """Build the function that gives EMA-21 and RSI-14 of the rows that are not ``known``, from the state of the last known one, or from the first bar where there is none; self-contained so it ships by value."""
+
+    def kernel(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
+        close, known = pdf["close"].to_numpy("float64"), int(pdf["known"].sum())
+        last = pdf.iloc[known - 1] if known else None
+
+        def smoothed(values, weight):
+            return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+
+        ema = pdf["ema_21"].to_numpy("float64").copy()
+        chain = np.concatenate([ema[known - 1 : known], close[known:]]) if known else close
+        usable = np.logical_and.accumulate(np.isfinite(chain))
+        ema[known:] = np.where(usable, smoothed(chain, 2 / 22), np.nan)[min(known, 1) :]
+
+        n, change = 14, np.diff(close)
+        moves = {"avg_gain": np.where(change > 0, change, 0.0), "avg_loss": np.where(change < 0, -change, 0.0)}
+        for name, move in moves.items():
+            state = pdf[name].to_numpy("float64").copy()
+            if last is not None and not pd.isna(last[name]):
+                state[known:] = smoothed(np.concatenate([[last[name]], move[known - 1 :]]), 1 / n)[1:]
+            elif len(close) > n:
+                state[n:] = smoothed(np.concatenate([[move[:n].mean()], move[n:]]), 1 / n)
+            pdf[name] = state
+        total = pdf["avg_gain"] + pdf["avg_loss"]
+        pdf["rsi_14"] = np.where(total == 0, 50.0, 100 * pdf["avg_gain"] / total.where(total != 0, 1.0))
+        return pdf.assign(ema_21=ema)[~pdf["known"]]
+
+    return kernel
 
 
 def continued_inputs(rows: DataFrame) -> DataFrame:
@@ -215,7 +219,7 @@ def continued_inputs(rows: DataFrame) -> DataFrame:
         daily_return().alias("return_pct"), moving_average(7).alias("sma_7"), average_volume(21).alias("avg_volume_21"),
     )
     banded = with_bollinger_bands(windowed).withColumn("rsi_14", F.lit(None).cast("double"))
-    done = banded.groupBy("ticker").applyInPandas(_continue_indicators, banded.schema)
+    done = banded.groupBy("ticker").applyInPandas(_continuation(), banded.schema)
     # NaN marks "no value" inside pandas; it is stored as null.
     state = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("ema_21", "avg_gain", "avg_loss", "rsi_14")}
     return done.withColumns(state).select(*STORED_INPUT_SCHEMA.names)
