@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.parsing import parse_date_text, parse_integer_text, parse_number_text
-from barlake.schemas import BAR_COLUMNS, LINEAGE_BAR_COLUMNS, MEASURES
+from barlake.schemas import BAR_COLUMNS, BRONZE_COLUMNS, LINEAGE_BAR_COLUMNS, MEASURES
 
 # Order in which downloads of one session compete; the greatest wins.
 # Null fields rank lowest, so a record without a download minute loses.
@@ -100,6 +100,21 @@ def bars_as_of(typed: DataFrame, as_of) -> DataFrame:
     return latest_snapshot_wins(known)
 
 
+def needed_records(bronze: DataFrame, keep_from) -> DataFrame:
+    """Bronze without the records that no reader of the bars as known at ``keep_from`` or later can meet.
+
+    A valid record goes when a download made by ``keep_from`` holds a higher-ranked one of the same session. Records
+    without a session date or a close all stay, as the quarantine lists them. Repeated deliveries give one row per record.
+    """
+    rank = F.struct("snapshot_at", "source_file", *[parse_number_text(c).alias(c) for c in RANK_FIELDS[2:]])
+    ranked = bronze.select(*BRONZE_COLUMNS, parse_date_text("date").alias("trade_date"), rank.alias("rank"))
+    valid = F.col("trade_date").isNotNull() & F.col("rank.close").isNotNull()
+    settled = ranked.where(valid & (F.col("snapshot_at") <= keep_from)).groupBy("ticker", "trade_date").agg(F.max("rank").alias("best"))
+    # Rejected records take no part in the join: most have no date, so a ticker's would all meet under one key.
+    current = ranked.where(valid).join(settled, ["ticker", "trade_date"], "left").where(F.col("best").isNull() | (F.col("rank") >= F.col("best")))
+    return current.select(*BRONZE_COLUMNS).unionByName(ranked.where(~valid).select(*BRONZE_COLUMNS)).distinct()
+
+
 def rejection_reason(typed: DataFrame) -> F.Column:
     return F.when(F.col("trade_date").isNull(), F.lit("no_date")).otherwise(F.lit("bad_close"))
 

@@ -308,12 +308,8 @@ def land_downloads(
     return write_csv_snapshots(fetched, store.landing, snapshot_stamp(epoch_seconds(now)))
 
 
-def ingest_market_data(
-    spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, root: str | None = None
-) -> DataFrame:
-    """The download job: land new snapshots and return their records read back, typed."""
-    store = fresh_store(spark, "ingest", root)
-    files = land_downloads(spark, tables_dir, store, now)
+def landed_bars(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Records of landed snapshot files read back, typed."""
     if not files:
         empty = spark.createDataFrame([], FETCHED_SCHEMA)
         return empty.select(F.lit(None).cast("string").alias("source_file"), "trade_date", "close", "high", "low", "open", "volume")
@@ -329,6 +325,14 @@ def ingest_market_data(
     )
 
 
+def ingest_market_data(
+    spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, root: str | None = None
+) -> DataFrame:
+    """The download job: land new snapshots and return their records read back, typed."""
+    store = fresh_store(spark, "ingest", root)
+    return landed_bars(spark, land_downloads(spark, tables_dir, store, now))
+
+
 def all_records(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     """The landed-records table plus the records of every snapshot file in the store, of this and earlier downloads."""
     records = batch.landed_records(spark, tables_dir)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.operators import indicators, signals
+from barlake.operators.cleaning import is_valid
 from barlake.operators.versions import bar_versions
 from barlake.plans import batch
 from barlake.schemas import MEASURES
@@ -133,3 +134,44 @@ def audit_replay_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     decided = batch.audit_latest_decisions(spark, tables_dir).where(F.col("decided_at").isNotNull())
     snapshots = batch.valid(spark, tables_dir).where(F.col("snapshot_at").isNotNull()).select("ticker", "snapshot_at").distinct()
     return decision_versions(decided, snapshots).groupBy("ticker").agg(F.count_distinct("version").alias("versions"))
+
+
+def newest_known_inputs(histories: DataFrame, period: int = 21) -> DataFrame:
+    """What the rule reads of the newest bar of each history, and nothing of the bars before it.
+
+    A history's bars, at most one a session, are packed in date order and folded once, so no row is made for values that
+    nobody reads and no Python is needed for the exponential mean.
+    """
+    packed = histories.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("trade_date", "close", "volume"))).alias("bars"))
+    bars, last = F.col("bars"), F.element_at("bars", -1)
+    before = F.try_element_at("bars", F.lit(-2))["close"]
+    volumes = F.filter(F.slice("bars", F.greatest(F.size("bars") - (period - 1), F.lit(1)), period)["volume"], lambda v: v.isNotNull())
+    total = F.aggregate(volumes, F.lit(0.0), lambda acc, v: acc + v)
+    ema = F.aggregate(bars["close"], bars[0]["close"], lambda acc, c: acc + (c - acc) * (2 / (period + 1)))
+    return packed.select(
+        "ticker",
+        last["trade_date"].alias("trade_date"),
+        last["close"].alias("close"),
+        last["volume"].alias("volume"),
+        ((F.try_divide(last["close"], before) - 1) * 100).alias("return_pct"),
+        F.try_divide(total, F.size(volumes)).alias("avg_volume_21"),
+        ema.alias("ema_21"),
+    )
+
+
+def decide_after_each_download(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decision on the newest bar after every download, with only the bars known then, beside today's label of that bar.
+
+    Shows how the rule does without hindsight, and which signals later revisions have changed.
+    """
+    typed = batch.typed(spark, tables_dir)
+    downloads = typed.where(is_valid() & F.col("snapshot_at").isNotNull()).select("ticker", F.col("snapshot_at").alias("version"))
+    numbered = version_numbers(downloads)
+    newest = newest_known_inputs(versioned_histories(typed, numbered))
+    decided = newest.select(F.col("ticker").alias("series"), "trade_date", F.col("close").alias("execution_price"), signals.classify_signal().alias("signal"))
+    keyed = numbered.select("ticker", F.col("version").alias("snapshot_at"), F.concat_ws(_SEP, "ticker", F.col("k").cast("string")).alias("series"))
+    current = batch.signal_history(spark, tables_dir).select("ticker", "trade_date", F.col("signal").alias("current_signal"))
+    return keyed.join(decided, "series").join(current, ["ticker", "trade_date"], "left").select(
+        "ticker", "snapshot_at", "trade_date", "execution_price", "signal", "current_signal",
+        (~F.col("signal").eqNullSafe(F.col("current_signal"))).alias("changed"),
+    )
