@@ -194,16 +194,17 @@ def stage_positional(
     Rows with a null date or the word 'Date' are dropped; repeats stay.
     """
     order = field_order or MACRO_FIELD_ORDER
-    positional = [F.col(c) for c in LANDED_FIELD_ORDER]
-    named = {meaning: positional[i] for i, meaning in enumerate(order)}
-    rows = bronze.where(F.col("ticker") == F.lit(ticker))
-    rows = rows.where(named["date"].isNotNull() & (named["date"] != F.lit("Date")))
+    date = F.col(LANDED_FIELD_ORDER[order.index("date")])
+    rows = bronze.where((F.col("ticker") == F.lit(ticker)) & date.isNotNull() & (date != F.lit("Date")))
+    return staged_fields(rows.withColumn("ticker", F.lit(ticker)), LANDED_FIELD_ORDER, order)
+
+
+def staged_fields(rows: DataFrame, fields: list[str], field_order: list[str]) -> DataFrame:
+    """Typed bars from text ``fields``, named by position as ``field_order`` says, with the rows' ``ticker``."""
+    named = dict(zip(field_order, map(F.col, fields)))
     return rows.select(
         parse_date_text(named["date"]).alias("trade_date"),
-        parse_number_text(named["open"]).alias("open"),
-        parse_number_text(named["high"]).alias("high"),
-        parse_number_text(named["low"]).alias("low"),
-        parse_number_text(named["close"]).alias("close"),
+        *[parse_number_text(named[c]).alias(c) for c in ("open", "high", "low", "close")],
         parse_integer_text(named["volume"]).alias("volume"),
-        F.lit(ticker).alias("ticker"),
+        "ticker",
     )

@@ -42,7 +42,7 @@ from barlake.schemas import (
     VERSION_SCHEMA,
 )
 from barlake.sources import tables
-from barlake.sources.landing import bronze_from_records, read_csv_snapshots, snapshot_glob
+from barlake.sources.landing import bronze_from_records, read_csv_snapshots, read_snapshots_by_position, snapshot_glob
 from barlake.sources.provider import fetch_daily_bars
 from barlake.sources.snapshots import write_csv_snapshots
 
@@ -333,6 +333,18 @@ def ingest_market_data(
     return landed_bars(spark, land_downloads(spark, tables_dir, store, now))
 
 
+def stage_snapshot_files(
+    spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, root: str | None = None
+) -> DataFrame:
+    """Download the universe, then stage every snapshot file in the store by field position, for files whose headers can't be trusted."""
+    store = fresh_store(spark, "stage", root)
+    land_downloads(spark, tables_dir, store, now)
+    if not tables.path_matches(spark, snapshot_glob(store.landing)):
+        return spark.createDataFrame([], "trade_date date, open double, high double, low double, close double, volume bigint, ticker string")
+    positional = read_snapshots_by_position(spark, store.landing)
+    return cleaning.staged_fields(positional, [f"_c{i}" for i in range(6)], cleaning.LANDED_FIELD_ORDER)
+
+
 def all_records(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
     """The landed-records table plus the records of every snapshot file in the store, of this and earlier downloads."""
     records = batch.landed_records(spark, tables_dir)

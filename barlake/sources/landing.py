@@ -110,3 +110,9 @@ def drop_header_rows(positional: DataFrame, first: str = "_c0") -> DataFrame:
     """Drop header and second-header lines: the first field null or the word 'Date'."""
     c = F.col(first)
     return positional.where(c.isNotNull() & (c != F.lit(CSV_HEADER[0])))
+
+
+def read_snapshots_by_position(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Records of every snapshot file as text fields ``_c0`` to ``_c5``, whatever their headers say, with the ticker of their folder."""
+    path = _relative_snapshot_path(F.col("_metadata.file_path"))
+    return drop_header_rows(read_csv_positional(spark, snapshot_glob(landing_root)).select("*", ticker_from_path(path).alias("ticker")))

@@ -90,7 +90,9 @@ def test_landed_changes_equal_a_full_download(spark, small, tmp_path):
     assert again.count() == 0 and sorted((tmp_path / "changes").rglob("*.csv")) == files
 
 
-def test_decisions_without_hindsight_equal_a_replay(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_decisions_without_hindsight_equal_a_replay(spark, scale):
+    small = data_dir(scale)
     valid = batch.valid(spark, small).where("snapshot_at is not null").collect()
     rank = lambda r: _key((r.snapshot_at, r.source_file, r.close, r.open, r.high, r.low, r.volume))
     by_ticker = {}
