@@ -68,6 +68,16 @@ def test_quality_counts_and_verdicts(spark):
     assert {r.doc_id for r in quality.quality_verdicts(docs, no_labels).where("not kept").collect()} == {100, 101, 102, 103, 104}
 
 
+def test_quality_rules_learn_from_every_label(spark):
+    # One bad text among very many good ones still teaches the rules what to drop.
+    plain = "'word ' || id || ' and then some more plain words that nobody minds at all'"
+    junk = "'a### b$$$ c||| d&&& e### f$$$ g||| h&&& i### j$$$ k||| l&&&'"
+    docs = spark.range(60_001).selectExpr("id AS doc_id", f"if(id = 60000, {junk}, {plain}) AS text")
+    rules = quality.fit_quality_rules(docs, docs.selectExpr("doc_id", "int(doc_id < 60000) AS quality"))
+    assert rules.forest is not None
+    assert [r.doc_id for r in quality.quality_verdicts(docs, rules).where("not kept").collect()] == [60000]
+
+
 def test_anomalies_add_up_over_statistics():
     rng = np.random.default_rng(2)
     good = np.abs(rng.normal(0, 0.02, (3000, 5)))
