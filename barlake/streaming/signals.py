@@ -134,22 +134,40 @@ def _decider(volume_period: int, ema_period: int):
     return decide
 
 
-def first_arrivals(valid: DataFrame) -> DataFrame:
-    """Of each task's records the first arrival of every ticker and session, with the number of ``records`` it stands for."""
+#: Records that a task gathers before it reduces them. If more than half of them remain, they go on to the state at once.
+GATHERED_RECORDS = 1 << 17
+
+
+def first_arrivals(valid: DataFrame, gathered: int = GATHERED_RECORDS) -> DataFrame:
+    """First arrivals of tickers and sessions within each task, with the number of ``records`` each stands for.
+
+    A task holds about ``gathered`` records at a time, however many it reads. So where it reads many tickers, a session can
+    come more than once, as it does from several tasks.
+    """
     narrow = valid.select("ticker", "trade_date", "landed_at", "source_file", "line_no", "close", "volume", F.lit(1).cast("long").alias("records"))
     keys, arrival = ["ticker", "trade_date"], ["landed_at", "source_file", "line_no"]
 
     def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, whole = None, pc.ScalarAggregateOptions(skip_nulls=False)
+        whole = pc.ScalarAggregateOptions(skip_nulls=False)
+
+        def firsts(parts: list[pa.Table]) -> pa.Table:
+            rows = pa.concat_tables(parts).sort_by([(c, "ascending") for c in arrival]).group_by(keys, use_threads=False)
+            found = rows.aggregate([(c, "first", whole) for c in [*arrival, "close", "volume"]] + [("records", "sum")])
+            return found.rename_columns([c.removesuffix("_first").removesuffix("_sum") for c in found.column_names]).select(parts[0].column_names)
+
+        held, count = [], 0
         for batch in batches:
             # What was reduced before states no column as free of nulls, so neither may the new rows.
-            rows = pa.table(batch.columns, batch.schema.names)
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            rows = rows.sort_by([(c, "ascending") for c in arrival]).group_by(keys, use_threads=False)
-            firsts = rows.aggregate([(c, "first", whole) for c in [*arrival, "close", "volume"]] + [("records", "sum")])
-            held = firsts.rename_columns([c.removesuffix("_first").removesuffix("_sum") for c in firsts.column_names]).select(batch.schema.names)
-        if held is not None:
-            yield from held.to_batches()
+            held.append(pa.table(batch.columns, batch.schema.names))
+            count += batch.num_rows
+            if count >= gathered:
+                held = [firsts(held)]
+                count = held[0].num_rows
+                if 2 * count > gathered:
+                    yield from held[0].to_batches()
+                    held, count = [], 0
+        if held:
+            yield from firsts(held).to_batches()
 
     return narrow.mapInArrow(reduced, narrow.schema)
 

@@ -160,6 +160,20 @@ def test_first_arrivals_stand_for_all_records_of_a_task(spark):
     assert {r.source_file[-17:] for r in first if r.records == 3} == {"20240602_1000.csv"}
 
 
+def test_first_arrivals_go_on_before_a_task_has_read_all_its_records(spark):
+    batches = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        rows = [record(f"ABCD3_202406{day:02}_1000", line, f"2024-05-{line + 10}", dt.datetime(2024, 6, day)) for day in (3, 2) for line in range(1, 15)]
+        valid = signals.valid_arrivals(spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1))
+        parted, whole = signals.first_arrivals(valid, gathered=10).collect(), signals.first_arrivals(valid, gathered=14).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batches)
+    for first in (parted, whole):
+        # No more than a portion was held, so both downloads of a session come out, and no record is lost.
+        assert len(first) == 28 and sum(r.records for r in first) == 28
+
+
 def test_stored_quarantine_holds_the_rejected_records(spark, small):
     assert normalize_rows(layers.silver_quarantine_table(spark, small).collect()) == normalize_rows(batch.rejected_rows(spark, small).collect())
 
