@@ -52,8 +52,10 @@ def read_record_stream(spark: SparkSession, landing_dir: str, max_files: int | N
 
 def run_available(writer: DataStreamWriter) -> None:
     """Run a stream over everything available now, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    # Each batch lists its files again, so this holds until the last one.
+    with tables.shared_listing(SparkSession.active()):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

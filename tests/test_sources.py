@@ -9,6 +9,7 @@ from barlake.sources.landing import (
     drop_header_rows,
     read_csv_positional,
     read_csv_snapshots,
+    snapshot_glob,
 )
 
 HEADER = "Date,Close,High,Low,Open,Volume\n"
@@ -70,3 +71,18 @@ def test_view_and_materialized_table(spark, tmp_path):
     got = tables.materialize_table(spark.table("numbers_view").where("id > 1"), "numbers_table")
     assert got.count() == 2
     assert tables.preview_table(got, 1).count() == 1
+
+
+def test_many_snapshot_files_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(80):
+        _snapshot(str(tmp_path), f"T{i}", "20240103_1900", "2024-01-02,10.0,10.5,9.5,9.8,100\n")
+    tracker, group = spark.sparkContext.statusTracker(), "listing-of-snapshots"
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        records = read_csv_snapshots(spark, snapshot_glob(str(tmp_path)))
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert records.count() == 80
