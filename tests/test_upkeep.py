@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators.cleaning import needed_records
-from barlake.operators.correlations import return_correlations
+from barlake.operators.correlations import block_count, return_correlations
 from barlake.plans import batch, layers, replay, upkeep
 from barlake.plans.clock import instant
 from barlake.schemas import GOLD_SCHEMA, RECORD_SCHEMA
@@ -130,3 +130,20 @@ def test_correlations_do_not_depend_on_blocks(spark, block_tickers):
                 want[a, b] = (len(common), known)
     assert got == want and got["B", "mirror"][1] == pytest.approx(-1)
     assert return_correlations(gold.where(F.lit(False)), 0).count() == 0
+
+
+def test_correlations_copy_each_series_to_few_blocks():
+    assert block_count(27_000, 12) == 9
+    assert block_count(163_000, 12) == 40
+    assert block_count(0, 12) == 1
+
+
+def test_correlations_of_returns_that_hardly_vary_on_common_sessions(spark):
+    # Made-up returns: both tickers leap once, on sessions that they do not share.
+    series = {"A": [1.0, 2.0, 4.0, 3.0, 1e9, None], "B": [2.0, 1.0, 5.0, 3.0, None, 1e9], "C": [1.0, 1.0, 1.0, 1.0, 7.0, None]}
+    rows = [(t, dt.date(2024, 5, 1 + i), v) for t, values in series.items() for i, v in enumerate(values)]
+    found = return_correlations(spark.createDataFrame(rows, "ticker string, trade_date date, return_pct double"), 3).collect()
+    got = {(r.ticker_a, r.ticker_b): (r.sessions, r.correlation) for r in found}
+    assert got[("A", "B")] == (4, pytest.approx(5.5 / (5 * 8.75) ** 0.5, abs=1e-12))
+    assert got[("B", "C")] == (4, None)
+    assert got[("A", "C")] == (5, pytest.approx(1, abs=1e-9))
