@@ -43,3 +43,18 @@ def test_snapshots_of_tickers_with_odd_names(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     write_csv_snapshots(fetched, str(tmp_path / "landing"), "20240601_1000")
     assert {r.ticker for r in layers.stored_tickers(spark, layers.Store(str(tmp_path))).collect()} == set(names)
+
+
+def test_snapshots_are_the_same_in_any_store(spark, tmp_path):
+    # Made-up bars, one without prices.
+    day, nan = dt.date(2024, 5, 30), float("nan")
+    bars = [("ABCD3", day + dt.timedelta(1), 1.5, 2e-7, 1.0, 12345678.9, 5), ("ABCD3", day, nan, nan, nan, nan, None), ("^IDX", day, 1.0, 1.0, 1.0, 1.0, 5)]
+    fetched = spark.createDataFrame(bars, FETCHED_SCHEMA)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landed.link./other", f"file://{tmp_path}/other")
+    (tmp_path / "other").mkdir()
+    write_csv_snapshots(fetched, f"{tmp_path}/mounted", "20240601_1000")
+    write_csv_snapshots(fetched, "viewfs://landed/other", "20240601_1000")
+    texts = [{f.name: f.read_text() for f in (tmp_path / root).glob("stock_prices/*/*.csv")} for root in ("mounted", "other")]
+    assert len(texts[0]) == 2 and texts[0] == texts[1]
+    # Where all machines mount the folder, tasks name the files themselves; Spark's writer would leave its mark.
+    assert not list(tmp_path.glob("mounted/_staging/*/_SUCCESS"))
