@@ -38,7 +38,7 @@ def land_record_files(records: DataFrame, landing_dir: str, lower: float | None,
     if upper is not None:
         part = part.where(t < F.lit(upper))
     path = f"{landing_dir.rstrip('/')}/wave-{wave:05d}"
-    part.select(*RECORD_SCHEMA.names).write.mode("errorifexists").parquet(path)
+    part.select(*RECORD_SCHEMA.names).write.options(**tables.PLAIN_MEASURES).mode("errorifexists").parquet(path)
     return path
 
 

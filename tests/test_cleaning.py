@@ -61,6 +61,13 @@ def test_path_lineage(spark):
     assert [tuple(r) for r in got] == [("^QBIX", 1705399260), ("", None), ("AB", None)]
 
 
+def test_download_minutes_at_the_edges(spark):
+    stamps = ["20240116_2400", "20240116_2360", "20241301_1001", "20240229_2359", "20230229_0000"]
+    paths = [f"stock_prices/AB/AB_{s}.csv" for s in stamps] + ["_20240116_1001.csv\n", "_20240116_1001.csv.csv", "20240116_1001.csv", None]
+    got = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, p string").select("i", F.unix_seconds(snapshot_from_path("p")).alias("s"))
+    assert {r.i: r.s for r in got.collect() if r.s is not None} == {3: 1709251140, 5: 1705399260}
+
+
 def test_silver_and_latest_wins(spark):
     bronze = bronze_from_records(_records(spark, _rows()))
     silver = cleaning.silver_bars(bronze).collect()

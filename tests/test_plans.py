@@ -1,6 +1,9 @@
 """Physical plan shape: shuffles, pushdown and Python stages."""
 
-from barlake.plans import batch
+import pyarrow.parquet as pq
+
+from barlake.plans import batch, layers
+from barlake.schemas import RECORD_SCHEMA
 from tests.conftest import data_dir
 
 
@@ -49,3 +52,21 @@ def test_symbol_read_pushes_a_path_filter_to_the_scan(spark):
 def test_signals_compute_only_what_the_rule_reads(spark):
     plan = _plan(batch.signal_history(spark, data_dir("sf0.01")))
     assert "band_" not in plan and "rsi_14" not in plan and "stddev" not in plan
+
+
+def test_records_are_typed_without_date_patterns(spark):
+    # Reading dates and download minutes by a pattern took most of the time of every load.
+    assert "gettimestamp" not in _plan(batch.typed(spark, data_dir("sf0.01"))).lower()
+
+
+def test_stored_prices_have_no_dictionaries(spark, tmp_path):
+    rows = [("stock_prices/AB/AB_20240116_1001.csv", n, None, "2024-01-02", f"{n}.5", "3", "1", "2", f"{n}") for n in range(1, 50)]
+    order = ["source_file", "line_no", "landed_at", "date", "close", "high", "low", "open", "volume"]
+    records = spark.createDataFrame(rows, ", ".join(f"{c} {RECORD_SCHEMA[c].dataType.simpleString()}" for c in order))
+    store = layers.Store(str(tmp_path))
+    layers.write_bronze(records, store)
+    (file,) = (tmp_path / "bronze").rglob("*.parquet")
+    group = pq.ParquetFile(file).metadata.row_group(0)
+    columns = [group.column(i) for i in range(group.num_columns)]
+    held = {c.path_in_schema for c in columns if c.has_dictionary_page or any("DICTIONARY" in e for e in c.encodings)}
+    assert "source_file" in held and not held & {"open", "high", "low", "close", "volume"}
