decide_after_each_download: shuffle records once for bar versions

Symptom: decide_after_each_download wrote far more shuffle data than it read, 517 MB over 0.06 GB of tables.
Evidence: bar versions shuffled all landed records by ticker, session and download, and then again by ticker and session. Combining before the first shuffle left 3,590,966 of 3,665,870 rows.
Fix: records are dealt out by ticker and session once, which serves the grouping and the windows after it. Records without a date, which give no version, are left out before.
Effect: at 1 GB of input CPU 1596 -> 1708 s, shuffle 5.32 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9690 -> 9121 s, shuffle 39.57 -> 24.85 GB, spill 1.38 -> 1.19 GB, read 8.39 -> 8.39 GB, longest task 75 -> 63 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1589 -> 1574 s, shuffle 5.32 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -22,7 +22,9 @@ def bar_versions(typed: DataFrame) -> DataFrame:
     Values that come back after a change are a version of their own. The newest version has no ``known_to``.
     """
     best = F.max(F.when(is_valid(), F.struct(*RANK_FIELDS[1:]))).alias("best")
-    dated = typed.where(F.col("snapshot_at").isNotNull())
+    # One shuffle by bar serves the grouping and the windows. Combining before it would save little, as every download is kept.
+    # Records without a date are left out first, as a ticker's would all meet in one task.
+    dated = typed.where(F.col("snapshot_at").isNotNull() & F.col("trade_date").isNotNull()).repartition("ticker", "trade_date")
     downloads = dated.groupBy("ticker", "trade_date", "snapshot_at").agg(best).where(F.col("best").isNotNull())
     by_download = Window.partitionBy("ticker", "trade_date").orderBy("snapshot_at")
     values = F.struct(*[F.col(f"best.{m}") for m in MEASURES])

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators.backtest import trade_summary
-from barlake.operators.versions import bars_at
+from barlake.operators.cleaning import typed_records
+from barlake.operators.versions import bar_versions, bars_at
 from barlake.operators.universe import normalize_ticker
 from barlake.plans import batch, history, layers, refreshes, repair
 from barlake.plans.clock import instant
 from barlake.schemas import BAR_COLUMNS, LINEAGE_BAR_COLUMNS, QUARANTINE_SCHEMA, RECORD_SCHEMA, VERSION_COLUMNS
 from barlake.sources import tables
+from barlake.sources.landing import bronze_from_records
 from tests.conftest import data_dir, normalize_rows, spark_rows_utc
 
 
@@ -45,6 +47,17 @@ def test_versions_hold_every_past_state(spark, small, tmp_path):
         assert rows(spark, history.stored_bars_as_of(spark, store, as_of)) == rows(spark, want)
 
 
+def test_versions_leave_out_odd_records_and_repeats(spark):
+    # Made up: dates that are missing or day first, a missing close and a path without a download minute.
+    files = {"20240601_1000": {"2024-05-31": "1.5", None: "1.6", "31/05/2024": "1.7"}, "20240602_1000": {"2024-05-31": None, "2024-05-30": "1.8"}}
+    odd = spark.createDataFrame([("elsewhere.csv", 1, dt.datetime(2024, 6, 1), "2024-05-31", *["3"] * 5)], RECORD_SCHEMA)
+    records = landed(spark, files).unionByName(odd)
+    for delivered in (records, records.unionByName(records)):
+        found = bar_versions(typed_records(bronze_from_records(delivered))).collect()
+        assert sorted((r.ticker, str(r.trade_date), r.close, r.known_to) for r in found) == [("ABCD3", "2024-05-30", 1.8, None), ("ABCD3", "2024-05-31", 1.5, None)]
+    assert bar_versions(typed_records(bronze_from_records(records.limit(0)))).count() == 0
+
+
 def test_a_late_download_splits_a_version(spark, tmp_path):
     store = layers.Store(str(tmp_path))
     first = {"20240601_1000": {"2024-05-31": "1.5"}, "20240603_1000": {"2024-05-31": "1.50"}}

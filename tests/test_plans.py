@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from barlake.operators import versions
 from barlake.plans import batch, layers
 from barlake.schemas import RECORD_SCHEMA
 from tests.conftest import data_dir
@@ -70,3 +71,8 @@ def test_stored_prices_have_no_dictionaries(spark, tmp_path):
     columns = [group.column(i) for i in range(group.num_columns)]
     held = {c.path_in_schema for c in columns if c.has_dictionary_page or any("DICTIONARY" in e for e in c.encodings)}
     assert "source_file" in held and not held & {"open", "high", "low", "close", "volume"}
+
+
+def test_bar_versions_shuffle_the_records_once(spark):
+    plan = _plan(versions.bar_versions(batch.typed(spark, data_dir("sf0.001"))))
+    assert plan.count("Exchange hashpartitioning") == 1
